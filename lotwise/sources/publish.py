@@ -35,11 +35,11 @@ def new_run_id() -> str:
 class RunPublisher:
     """Writes the outputs of one run of ``job`` for one run instant."""
 
-    def __init__(self, spark: SparkSession, root: str, job: str, clock: RunClock,
+    def __init__(self, spark: SparkSession, root: str, job: str, clock: RunClock | None = None,
                  run_id: str | None = None):
         self.spark = spark
         self.base = f"{root.rstrip('/')}/{job}"
-        self.clock = clock
+        self.clock = clock or RunClock.of(None)
         self.run_id = run_id or new_run_id()
         self.outputs: list[str] = []
 
