@@ -173,14 +173,19 @@ REVIEW_COLUMNS = [
 ]
 
 
+def review_from_priced(priced: DataFrame, exemptions: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """Review rows from decisions that already carry their floor check:
+    exempt SKUs and restricted pairs removed, repeated rows kept."""
+    out = without_exempt_and_restricted(priced, exemptions, restrictions, as_int("category_code"))
+    out = out.withColumn("reported_sell_through", F.coalesce("reported_sell_through", F.lit(0.0)))
+    return out.select(*REVIEW_COLUMNS)
+
+
 def clearance_review(decisions: DataFrame, floors: DataFrame, exemptions: DataFrame,
                      restrictions: DataFrame) -> DataFrame:
     """Review rows: priced decisions with their floor check, minus exempt
     SKUs and restricted pairs.  Repeated rows stay."""
-    out = with_price_floors(decisions, floors)
-    out = without_exempt_and_restricted(out, exemptions, restrictions, as_int("category_code"))
-    out = out.withColumn("reported_sell_through", F.coalesce("reported_sell_through", F.lit(0.0)))
-    return out.select(*REVIEW_COLUMNS)
+    return review_from_priced(with_price_floors(decisions, floors), exemptions, restrictions)
 
 
 def clearance_summary(candidates: DataFrame, review: DataFrame) -> DataFrame:

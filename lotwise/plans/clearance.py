@@ -144,13 +144,16 @@ class ClearanceRun:
         """Write the run's outputs and commit them; return the routed
         special-price rows.
 
-        The review table is written first and read back, so the feeds derive
-        from exactly the published rows and the plan above it runs once.
+        The recommendations are written first and read back; the review
+        table derives from them and the feeds from the written review table,
+        so the plan above each output runs once and every output agrees with
+        the published rows.
         """
         root = root or work_root(self.spark)
         pub = RunPublisher(self.spark, root, JOB, self.clock)
-        pub.write_parquet(self.priced, "recommendations")
-        review_path = pub.write_parquet(self.review, "review_table")
+        priced = self.spark.read.parquet(pub.write_parquet(self.priced, "recommendations"))
+        review_path = pub.write_parquet(ops.review_from_priced(priced, self.exemptions, self.restrictions),
+                                        "review_table")
         review = self.spark.read.parquet(review_path)
         sched = self.regional_schedule(review)
         if feeds:

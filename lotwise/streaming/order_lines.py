@@ -8,26 +8,27 @@ their checkpoints:
   state store (a streaming ``max`` of a struct) and appends each
   micro-batch's changed lines to a log.  The current-lines table is the
   newest version per line id over that log.
-* ``stream_line_deltas`` keeps, per line id, the version it last counted
-  and emits signed deltas: a correction retracts the old version's units
-  and adds the new one's.  Summing the deltas per (sku, org, day) gives
-  the paid units table, and the same deltas feed the sales-velocity table.
-
-Both sinks only append.  A micro-batch replayed after a failure appends
-rows identical to the first attempt, and readers drop those copies, so the
-tables stay exactly-once without deleting anything.
+* ``stream_line_deltas`` keeps, per line id, the distinct versions seen
+  and the micro-batch each arrived in, and emits signed deltas: a
+  correction retracts the old version's units and adds the new one's.
+  Each batch's deltas are summed per (sku, org, day) before they are
+  written; summing them over batches gives the paid units table, and the
+  same table feeds the sales-velocity table.
+
+Both streams use only Spark's built-in stateful aggregation, so the state
+lives in the state store and the work stays in the JVM.  Both sinks only
+append.  A micro-batch replayed after a failure appends rows identical to
+the first attempt (keyed by line id or batch id), and readers drop those
+copies, so the tables stay exactly-once without deleting anything.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lotwise.config import RunClock
 from lotwise.functions import date_lit, ensure_utc
@@ -35,9 +36,6 @@ from lotwise.operators.relational import latest_version
 from lotwise.session import work_root
 from lotwise.sources.schemas import ORDER_LINE_COLUMNS, SCHEMAS
 
-EPOCH_DAY = dt.date(1970, 1, 1)
-
-
 def stream_paths(spark: SparkSession, name: str, source: str, root: str | None = None) -> tuple[str, str]:
     """(checkpoint, sink) folders of a stream over ``source``: one pair per
     source, so a restart finds its own checkpoint."""
@@ -92,85 +90,89 @@ def read_current_lines(spark: SparkSession, source: str, root: str | None = None
 
 # -- signed deltas of paid units ------------------------------------------
 
+#: Per-batch changes of paid units and lines per (sku, org, order day).
 DELTA_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("version_us", T.LongType()),
-    T.StructField("kind", T.IntegerType()), T.StructField("sku", T.LongType()),
-    T.StructField("org_id", T.IntegerType()), T.StructField("day_num", T.IntegerType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("sku", T.LongType()),
+    T.StructField("org_id", T.IntegerType()), T.StructField("order_day", T.DateType()),
     T.StructField("d_units", T.LongType()), T.StructField("d_lines", T.LongType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("version_us", T.LongType()), T.StructField("sku", T.LongType()),
-    T.StructField("org_id", T.LongType()), T.StructField("day_num", T.LongType()),
-    T.StructField("quantity", T.LongType()), T.StructField("paid", T.LongType()),
-])
 
-DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
-
-
-def _nullable_int(value):
-    return None if value is None or pd.isna(value) else int(value)
-
-
-def line_version_deltas(key, batches, state):
-    """Per line id: compare the newest incoming version with the one last
-    counted; emit a retraction (kind -1) of the old paid contribution and an
-    addition (kind +1) of the new one.  Older or equal versions change
-    nothing."""
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["version_us"].idxmax()]
-        if newest is None or row["version_us"] > newest["version_us"]:
-            newest = row
-    if newest is None:
-        return
-    version = int(newest["version_us"])
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= version:
-        return
-    line_id = int(key[0])
-    rows = []
-    if old is not None and old[5] == 1:
-        rows.append((line_id, version, -1, old[1], _nullable_int(old[2]), _nullable_int(old[3]), -old[4], -1))
-    paid = bool(newest["paid"])
-    sku, org = int(newest["sku"]), _nullable_int(newest["org_id"])
-    day, qty = _nullable_int(newest["day_num"]), int(newest["quantity"])
-    if paid:
-        rows.append((line_id, version, 1, sku, org, day, qty, 1))
-    state.update((version, sku, org, day, qty, 1 if paid else 0))
-    if rows:
-        yield pd.DataFrame(rows, columns=DELTA_COLUMNS).astype(object)
+def _version() -> Column:
+    """The fields of one line version that the paid-units table needs,
+    ordered so that the greatest struct is the newest version."""
+    return F.struct(F.col("updated_at"), F.col("arrival"),
+                    (F.col("payment_mode") == "F").alias("paid"), "quantity", "sku", "org_id", "order_day")
+
+
+def version_changes(changed: DataFrame) -> DataFrame:
+    """Signed contributions of the lines one micro-batch touched.
+
+    ``changed`` holds, per touched line, every distinct version seen so far
+    (``versions``), each stamped with the trigger time of the micro-batch it
+    arrived in.  The newest stamp is the current batch's.  The line's counted
+    version before the batch is the newest of the earlier arrivals; after it,
+    the newest of all.  If the newest version moved, the old one is retracted
+    (if it was paid) and the new one added (if it is paid).
+    """
+    v = F.col("versions")
+    batch_time = F.array_max(F.transform(v, lambda x: x["arrival"]))
+    before = F.array_max(F.filter(v, lambda x: x["arrival"] < F.col("_batch_time")))
+    after = F.array_max(v)
+    moved = F.col("_old").isNull() | (F.col("_new.updated_at") > F.col("_old.updated_at"))
+    steps = (changed.withColumn("_batch_time", batch_time)
+             .select(before.alias("_old"), after.alias("_new"))
+             .filter(moved))
+    retract = steps.filter(F.col("_old.paid")).select(
+        F.col("_old.sku").alias("sku"), F.col("_old.org_id").alias("org_id"),
+        F.col("_old.order_day").alias("order_day"), (-F.col("_old.quantity")).alias("d_units"),
+        F.lit(-1).cast("long").alias("d_lines"))
+    add = steps.filter(F.col("_new.paid")).select(
+        F.col("_new.sku").alias("sku"), F.col("_new.org_id").alias("org_id"),
+        F.col("_new.order_day").alias("order_day"), F.col("_new.quantity").alias("d_units"),
+        F.lit(1).cast("long").alias("d_lines"))
+    return retract.unionByName(add)
+
+
+def _append_changes(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        deltas = (version_changes(batch).groupBy("sku", "org_id", "order_day")
+                  .agg(F.sum("d_units").alias("d_units"), F.sum("d_lines").alias("d_lines"))
+                  .filter((F.col("d_units") != 0) | (F.col("d_lines") != 0)))
+        (deltas.select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
+         .write.mode("append").parquet(path))
+    return write
 
 
 def stream_line_deltas(spark: SparkSession, source: str, root: str | None = None,
                        files_per_batch: int = 1, available_now: bool = True):
-    """Start (or resume) the paid-units delta stream; returns the query."""
+    """Start (or resume) the paid-units delta stream; returns the query.
+
+    The state is a built-in streaming aggregation per line id: the set of
+    distinct versions of the line, each stamped with its micro-batch's
+    trigger time (``current_timestamp`` is fixed per batch and restored when
+    a batch is replayed).  The update-mode output of a batch is exactly the
+    touched lines; ``version_changes`` turns them into signed deltas, which
+    are summed per (sku, org, order day) and appended with the batch id.
+    """
     ensure_utc(spark)
-    checkpoint, sink = stream_paths(spark, "line_deltas", source, root)
-    lines = read_order_line_stream(spark, source, files_per_batch)
-    prepared = lines.select(
-        "line_id", F.unix_micros("updated_at").alias("version_us"), "sku", "org_id",
-        F.datediff("order_day", date_lit(EPOCH_DAY)).alias("day_num"), "quantity",
-        (F.col("payment_mode") == "F").alias("paid"))
-    deltas = prepared.groupBy("line_id").applyInPandasWithState(
-        line_version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    builder = deltas.writeStream.outputMode("append").foreachBatch(_append_batch(sink))
+    checkpoint, sink = stream_paths(spark, "paid_unit_deltas", source, root)
+    lines = read_order_line_stream(spark, source, files_per_batch).withColumn("arrival", F.current_timestamp())
+    versions = lines.groupBy("line_id").agg(F.collect_set(_version()).alias("versions"))
+    builder = versions.writeStream.outputMode("update").foreachBatch(_append_changes(sink))
     return _run(builder, checkpoint, available_now)
 
 
 def read_line_deltas(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Deltas written so far, replayed copies removed, with calendar days."""
-    _, sink = stream_paths(spark, "line_deltas", source, root)
+    """Deltas written so far; rows of a replayed batch appear once."""
+    _, sink = stream_paths(spark, "paid_unit_deltas", source, root)
     try:
         log = spark.read.schema(DELTA_SCHEMA).parquet(sink)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         log = spark.createDataFrame([], DELTA_SCHEMA)
-    log = log.dropDuplicates(["line_id", "version_us", "kind"])
-    return log.withColumn("order_day", F.date_add(date_lit(EPOCH_DAY), F.col("day_num")))
+    return log.dropDuplicates(["batch_id", "sku", "org_id", "order_day"])
 
 
 def daily_units_table(deltas: DataFrame) -> DataFrame:
