@@ -18,7 +18,7 @@ def org_days_of_inventory(snapshots: DataFrame, sites: DataFrame, run_rate: Data
 
     ``sites`` is ``active_sites``; ``run_rate`` is ``sku_run_rate``.
     """
-    site_org = F.broadcast(sites.select("site_id", "org_id"))
+    site_org = sites.select("site_id", "org_id")
     stock = latest_site_stock(snapshots, clock.today, sites).join(site_org, "site_id")
     per_org = stock.groupBy("sku", "org_id").agg(F.sum("available_qty").alias("stock"))
     out = per_org.join(run_rate.select("sku", "org_id", "run_rate"), ["sku", "org_id"], "left")
@@ -50,7 +50,7 @@ def fefo_expected_waste(lots: DataFrame, sites: DataFrame, run_rate: DataFrame)
     aggregates instead of a sequential loop.  Each window partition is one
     (warehouse, sku) with one row per distinct expiry.
     """
-    org = F.broadcast(sites.select("warehouse_id", "org_id"))
+    org = sites.select("warehouse_id", "org_id")
     rows = lots.join(org, "warehouse_id", "left").join(
         run_rate.select("sku", "org_id", F.col("run_rate").alias("_rate")), ["sku", "org_id"], "left")
     rows = rows.withColumns({

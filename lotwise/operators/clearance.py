@@ -35,7 +35,7 @@ def clearance_candidates(pool: DataFrame, sites: DataFrame, price_demand: DataFr
     ``sites`` is ``active_sites`` (a lot in a warehouse without an active
     site drops).  A lot pairs with every price-demand row of its (sku, org).
     """
-    lots = pool.join(F.broadcast(sites.select("warehouse_id", "site_id", "org_id")), "warehouse_id")
+    lots = pool.join(sites.select("warehouse_id", "site_id", "org_id"), "warehouse_id")
     rows = (lots.join(price_demand, ["sku", "org_id"], "left")
             .join(stock, ["sku", "site_id"], "left")
             .join(velocity, ["sku", "org_id"], "left")
@@ -141,14 +141,13 @@ def without_exempt_and_restricted(df: DataFrame, exemptions: DataFrame, restrict
     """Drop rows of exempt SKUs and rows whose (category id, price code) is
     a restricted pair.
 
-    Restricted pairs are bounded by categories times price codes and are
-    broadcast; the exempt SKU list has no such bound, so its join strategy
-    is left to adaptive execution, which broadcasts it when it is small.
+    Both lists are plain joins: the planner broadcasts them when their
+    measured size is under the broadcast threshold and shuffles otherwise.
     """
     out = df.join(exemptions.select("sku").distinct(), "sku", "left_anti")
     rules = restrictions.select(F.col("category_id").alias("_rc"), F.col("price_code").alias("_rp")).distinct()
     out = out.withColumn("_cat", category_col)
-    out = out.join(F.broadcast(rules), (F.col("_cat") == F.col("_rc")) & (F.col("price_code") == F.col("_rp")),
+    out = out.join(rules, (F.col("_cat") == F.col("_rc")) & (F.col("price_code") == F.col("_rp")),
                    "left_anti")
     return out.drop("_cat")
 

@@ -95,8 +95,8 @@ def availability_calendar(log: DataFrame, sites: DataFrame,
                           since: dt.date = dt.date(2022, 5, 15)) -> DataFrame:
     """Map each availability snapshot to the sales day it governs: its
     org-local calendar date plus one day."""
-    orgs = F.broadcast(sites.filter(F.col("org_id").isNotNull())
-                       .select("org_id", F.col("org_time_zone").alias("time_zone")).distinct())
+    orgs = (sites.filter(F.col("org_id").isNotNull())
+            .select("org_id", F.col("org_time_zone").alias("time_zone")).distinct())
     rows = log.filter(F.to_date("recorded_at") > date_lit(since)).join(orgs, "org_id")
     return rows.select("sku", "org_id", "recorded_at", "available", "time_zone",
                        F.date_add(local_date_of_timestamp("recorded_at", "time_zone"), 1).alias("day"))
@@ -191,7 +191,7 @@ def weekly_price_demand(forecasts: DataFrame, products: DataFrame, sites: DataFr
     fc = (forecasts.filter((F.col("week_start") == date_lit(week))
                            & (F.upper(F.col("selling_local")) == "Y"))
           .join(pool_skus, "sku", "left_semi")
-          .join(F.broadcast(sites.select("site_id", F.col("org_id").alias("_site_org"))), "site_id"))
+          .join(sites.select("site_id", F.col("org_id").alias("_site_org")), "site_id"))
     dept = F.substring("category_code", 1, 2)
     prod = (products.filter(F.col("cuisine").isin(*cuisines) & ~dept.isin(*excluded_departments))
             .select("sku", "storage_type", "cuisine", "category_code"))

@@ -31,21 +31,21 @@ def sku_catalog(snapshots: DataFrame, products: DataFrame, categories: DataFrame
     """Chilled SKUs stocked at each site with names, department labels,
     owner, prices, costs and available units.
 
-    Categories and sites are small fixed-size dimensions and are broadcast;
-    the category table is joined three times (department, category,
-    subcategory).
+    The category table is joined three times (department, category,
+    subcategory); like sites it is a small dimension that the planner
+    broadcasts by its measured size.
     """
     stock = latest_site_stock(snapshots, clock.today).select("sku", "site_id", "available_qty")
     dept = F.substring("category_code", 1, 2)
     prod = products.filter((dept == policy.department) & (F.col("storage_type") == policy.storage_type)
                            & F.col("cuisine").isin(*policy.cuisines))
     rows = stock.join(prod, "sku")
-    site = F.broadcast(sites.select("site_id", "org_id", F.col("title").alias("_site_title")))
+    site = sites.select("site_id", "org_id", F.col("title").alias("_site_title"))
     rows = rows.join(site, "site_id", "left")
     cats = categories.select("code", "label_en")
 
     def label(code_col, name):
-        c = F.broadcast(cats.select(F.col("code").alias(f"_{name}_code"), F.col("label_en").alias(f"_{name}_label")))
+        c = cats.select(F.col("code").alias(f"_{name}_code"), F.col("label_en").alias(f"_{name}_label"))
         return c, F.col(f"_{name}_code") == code_col
 
     for name, code_col in (("d", dept), ("c", F.substring("category_code", 1, 4)),
@@ -75,7 +75,7 @@ def lot_positions(lots: DataFrame, sites: DataFrame, catalog: DataFrame, booking
     (sku, org) and then with every booking day; missing matches keep the
     lot once with NULLs (booking 0).  A NULL org matches nothing.
     """
-    org = F.broadcast(sites.select("warehouse_id", "org_id"))
+    org = sites.select("warehouse_id", "org_id")
     rows = lots.join(org, "warehouse_id", "left")
     cat = catalog.select(
         "sku", "org_id", F.col("site_id").alias("catalog_site_id"), "price_id", "available_qty",
@@ -168,7 +168,7 @@ def expiry_review(markdowns: DataFrame, sites: DataFrame, exemptions: DataFrame,
     from lotwise.operators.clearance import without_exempt_and_restricted
 
     out = without_exempt_and_restricted(markdowns, exemptions, restrictions, F.col("category_id"))
-    wh = F.broadcast(sites.select(F.col("site_id").alias("warehouse_id"), F.col("title").alias("_wh_title")))
+    wh = sites.select(F.col("site_id").alias("warehouse_id"), F.col("title").alias("_wh_title"))
     out = out.join(wh, "warehouse_id", "left")
     out = out.withColumn("warehouse_label", id_label("warehouse_id", "_wh_title"))
     return out.select(*REVIEW_COLUMNS)

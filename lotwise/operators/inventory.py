@@ -24,8 +24,8 @@ def active_sites(sites: DataFrame) -> DataFrame:
     """Active selling sites (status 'A', is_active 1, with an org).
 
     A warehouse number equals the id of the site that owns it, so this is
-    also the warehouse -> site -> org mapping.  Sites are a small fixed-size
-    dimension and are broadcast wherever they are joined.
+    also the warehouse -> site -> org mapping.  Sites are a small dimension;
+    the planner broadcasts it by its measured size where it is joined.
     """
     return (sites
             .filter((F.col("status") == "A") & (F.col("is_active") == 1) & F.col("org_id").isNotNull())
@@ -85,8 +85,8 @@ def clearance_pool(lot_placements: DataFrame, products: DataFrame, sites: DataFr
                     & (F.col("category_id") > policy.min_category_id))
             .select("sku", "title", "title_en", "storage_class", "shelf_life",
                     "reminder_limit", "outbound_limit"))
-    wh = F.broadcast(sites.filter(F.col("is_active") == 1)
-                     .select(F.col("site_id").alias("warehouse_id"), "time_zone"))
+    wh = (sites.filter(F.col("is_active") == 1)
+          .select(F.col("site_id").alias("warehouse_id"), "time_zone"))
     ship_by = F.col("expire_epoch") - F.lit(86400) * F.col("outbound_limit")
     remind = F.col("expire_epoch") - F.lit(86400) * F.col("reminder_limit")
     placed = (lot_placements
@@ -126,7 +126,7 @@ def shippable_lots(lot_placements: DataFrame, products: DataFrame, sites: DataFr
                     & (F.col("storage_class") == policy.storage_class)
                     & F.col("category_id").between(lo, hi))
             .select("sku", "shelf_life", "outbound_limit", "receiving_limit"))
-    wh = F.broadcast(sites.select(F.col("site_id").alias("warehouse_id"), "time_zone"))
+    wh = sites.select(F.col("site_id").alias("warehouse_id"), "time_zone")
     receipts = (latest_inbound(moves)
                 .filter(F.col("receipt_date") < date_lit(clock.day(-policy.receipt_lag_days)))
                 .select("sku", "warehouse_id", "receipt_date"))
@@ -157,14 +157,15 @@ def latest_site_stock(snapshots: DataFrame, as_of_day: dt.date,
     """Each site's snapshot rows of its latest day on or before ``as_of_day``.
 
     Repeated rows of a (sku, site, day) are copies and count once.  The
-    per-site latest day is a tiny aggregate (one row per site) that Spark
-    broadcasts back.  ``sites`` restricts the result to those site ids.
+    per-site latest day is a tiny aggregate (one row per site) that
+    adaptive execution broadcasts back once its size is known.  ``sites``
+    restricts the result to those site ids.
     """
     snaps = snapshots.filter(F.col("day") <= date_lit(as_of_day))
     if sites is not None:
-        snaps = snaps.join(F.broadcast(sites.select("site_id").distinct()), "site_id", "left_semi")
+        snaps = snaps.join(sites.select("site_id").distinct(), "site_id", "left_semi")
     last = snaps.groupBy("site_id").agg(F.max("day").alias("day"))
-    return snaps.join(F.broadcast(last), ["site_id", "day"]).dropDuplicates(["sku", "site_id", "day"])
+    return snaps.join(last, ["site_id", "day"]).dropDuplicates(["sku", "site_id", "day"])
 
 
 def stock_with_cost(snapshots: DataFrame, pool_skus: DataFrame, clock: RunClock) -> DataFrame:
@@ -176,25 +177,28 @@ def stock_with_cost(snapshots: DataFrame, pool_skus: DataFrame, clock: RunClock)
     site that missed that day gets no cost.
     """
     snaps = snapshots.filter(F.col("day") <= date_lit(clock.today))
-    pooled = snaps.join(pool_skus, "sku", "left_semi")
     # Latest site days are taken over all of a site's rows, not only the
-    # pooled SKUs; the global latest day is a scalar subquery.
+    # pooled SKUs (one row per site); the table's latest day is the greatest
+    # of them, read as a scalar subquery over that small aggregate.
     last_by_site = snaps.groupBy("site_id").agg(F.max("day").alias("_last"))
-    latest_day = snaps.agg(F.max("day")).scalar()
-    stock = (pooled.join(F.broadcast(last_by_site), "site_id")
-             .filter(F.col("day") == F.col("_last"))
-             .dropDuplicates(["sku", "site_id", "day"])
-             .select("sku", "site_id", F.col("available_qty").alias("sellable")))
-    cost = (pooled.filter(F.col("day") == latest_day)
-            .dropDuplicates(["sku", "site_id", "day"])
-            .select("sku", "site_id", "avg_cost"))
-    return stock.join(cost, ["sku", "site_id"], "left")
+    latest_day = last_by_site.agg(F.max("_last")).scalar()
+    # One pass over the pooled rows of those days: rows equal in
+    # (day, site_id, sku) are copies, so any of them gives the value.
+    pooled = (snaps.join(pool_skus, "sku", "left_semi")
+              .join(last_by_site, "site_id")
+              .filter((F.col("day") == F.col("_last")) | (F.col("day") == latest_day)))
+    on_last = F.col("day") == F.col("_last")
+    out = pooled.groupBy("sku", "site_id").agg(
+        F.max(on_last).alias("_seen"),
+        F.max(F.when(on_last, F.col("available_qty"))).alias("sellable"),
+        F.max(F.when(F.col("day") == latest_day, F.col("avg_cost"))).alias("avg_cost"))
+    return out.filter("_seen").select("sku", "site_id", "sellable", "avg_cost")
 
 
 def lot_expiry_calendar(lot_placements: DataFrame, sites: DataFrame, moves: DataFrame,
                         clock: RunClock, horizon_days: int = 14) -> DataFrame:
     """Lots and units expiring per warehouse and local day, T to T+13."""
-    wh = F.broadcast(sites.select(F.col("site_id").alias("warehouse_id"), "time_zone"))
+    wh = sites.select(F.col("site_id").alias("warehouse_id"), "time_zone")
     levels = location_stock_levels(moves).select("sku", "warehouse_id", "location_no", "on_hand")
     placed = (lot_placements
               .filter((F.col("expire_epoch") > F.lit(clock.now)) & F.col("location_type").isin(3, 4))

@@ -21,7 +21,7 @@ from lotwise.functions import date_lit, ensure_utc
 from lotwise.operators import clearance as ops
 from lotwise.operators import demand, inventory, pricing, promotions
 from lotwise.operators.relational import current_lines
-from lotwise.session import work_root
+from lotwise.session import materialize, work_root
 from lotwise.sources.publish import RunPublisher
 from lotwise.sources.tables import SourceTables
 
@@ -50,8 +50,8 @@ class ClearanceRun:
     @cached_property
     def pool(self) -> DataFrame:
         t = self.tables
-        return inventory.clearance_pool(t.lot_placements, t.products, t.sites, t.inventory_moves,
-                                        self.clock, self.policies.clearance)
+        return materialize(inventory.clearance_pool(t.lot_placements, t.products, t.sites,
+                                                    t.inventory_moves, self.clock, self.policies.clearance))
 
     @cached_property
     def pool_skus(self) -> DataFrame:
@@ -65,7 +65,7 @@ class ClearanceRun:
         keep = (F.col("payment_mode") == "F") & (
             F.col("order_day").between(date_lit(c.day(-4)), date_lit(c.day(-1)))
             | (F.col("delivery_day") >= date_lit(c.day(-1))))
-        return current_lines(self.tables.order_lines, keep, ORDER_COLUMNS)
+        return materialize(current_lines(self.tables.order_lines, keep, ORDER_COLUMNS))
 
     @cached_property
     def price_demand(self) -> DataFrame:

@@ -18,7 +18,7 @@ from lotwise.config import Policies, Publishing, RunClock
 from lotwise.functions import date_lit, ensure_utc
 from lotwise.operators import demand, expiry, inventory, pricing
 from lotwise.operators.relational import current_lines
-from lotwise.session import work_root
+from lotwise.session import materialize, work_root
 from lotwise.sources.publish import RunPublisher
 from lotwise.sources.tables import SourceTables
 
@@ -70,8 +70,8 @@ class ExpiryRun:
     @cached_property
     def lots(self) -> DataFrame:
         t = self.tables
-        return inventory.shippable_lots(t.lot_placements, t.products, t.sites, t.inventory_moves,
-                                        self.clock, self.policy)
+        return materialize(inventory.shippable_lots(t.lot_placements, t.products, t.sites,
+                                                    t.inventory_moves, self.clock, self.policy))
 
     @cached_property
     def current_lines(self) -> DataFrame:
@@ -79,7 +79,7 @@ class ExpiryRun:
         keep = ((F.col("payment_mode") == "F") & (F.col("storage_type") == p.storage_type)
                 & (F.col("department") == p.department)
                 & (F.col("order_day") >= date_lit(c.day(-p.sales_days))))
-        return current_lines(self.tables.order_lines, keep, ORDER_COLUMNS)
+        return materialize(current_lines(self.tables.order_lines, keep, ORDER_COLUMNS))
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -98,7 +98,7 @@ class ExpiryRun:
 
     @cached_property
     def run_rate(self) -> DataFrame:
-        lot_orgs = (self.lots.join(F.broadcast(self.sites.select("warehouse_id", "org_id")), "warehouse_id")
+        lot_orgs = (self.lots.join(self.sites.select("warehouse_id", "org_id"), "warehouse_id")
                     .select("sku", "org_id").distinct())
         stocked = self.catalog.filter(F.col("available_qty") > 0).select("sku", "org_id").distinct()
         return demand.in_stock_run_rate(self.sales, self.calendar, lot_orgs, stocked)

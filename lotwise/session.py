@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "lotwise", master: str | None = None,
@@ -61,3 +61,16 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return checkpoint_dir(spark).rstrip("/") + "/lotwise-output"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Used for a frame that several branches of a job read (the clearance
+    pool, the slice of current order lines): without it each branch would
+    recompute the frame's scans and shuffles.  The rows go to the shared
+    checkpoint folder, so a lost executor does not force a recompute of the
+    whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
