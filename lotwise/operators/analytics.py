@@ -55,17 +55,19 @@ def fefo_expected_waste(lots: DataFrame, sites: DataFrame, run_rate: DataFrame)
         run_rate.select("sku", "org_id", F.col("run_rate").alias("_rate")), ["sku", "org_id"], "left")
     rows = rows.withColumns({
         "rate": F.coalesce("_rate", F.lit(0.0)),
-        "_q": F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0)).cast("double"),
+        "_qty": F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0)).cast("double"),
     })
-    rows = rows.withColumn("_d", F.col("rate") * F.col("days_left"))
+    rows = rows.withColumn("_demand", F.col("rate") * F.col("days_left"))
     w = Window.partitionBy("warehouse_id", "sku").orderBy("expire_epoch") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_Q", F.sum("_q").over(w))
-    rows = rows.withColumn("_m", F.least(F.min(F.col("_d") - F.col("_Q")).over(w), F.lit(0.0)))
-    rows = rows.withColumn("_S", F.col("_Q") + F.col("_m"))
-    prev = F.lag("_S", 1, 0.0).over(Window.partitionBy("warehouse_id", "sku").orderBy("expire_epoch"))
-    rows = rows.withColumn("expected_sold", F.col("_S") - prev)
-    rows = rows.withColumn("expected_waste", F.col("_q") - F.col("expected_sold"))
+    # Column names are matched without regard to case, so the running
+    # values get names of their own rather than upper-case twins.
+    rows = rows.withColumn("_cum_qty", F.sum("_qty").over(w))
+    rows = rows.withColumn("_gap", F.least(F.min(F.col("_demand") - F.col("_cum_qty")).over(w), F.lit(0.0)))
+    rows = rows.withColumn("_sold_through", F.col("_cum_qty") + F.col("_gap"))
+    prev = F.lag("_sold_through", 1, 0.0).over(Window.partitionBy("warehouse_id", "sku").orderBy("expire_epoch"))
+    rows = rows.withColumn("expected_sold", F.col("_sold_through") - prev)
+    rows = rows.withColumn("expected_waste", F.col("_qty") - F.col("expected_sold"))
     return rows.select("warehouse_id", "sku", "expire_epoch", "org_id", "quantity", "days_left", "rate",
                        "expected_sold", "expected_waste")
 
