@@ -64,8 +64,9 @@ class ExpiryRun:
     @cached_property
     def catalog(self) -> DataFrame:
         t = self.tables
-        return expiry.sku_catalog(t.stock_snapshots, t.products, t.categories, t.sites, t.prices,
-                                  self.clock, self.policy)
+        # Read by both the run rate and the lot positions: computed once.
+        return materialize(expiry.sku_catalog(t.stock_snapshots, t.products, t.categories, t.sites,
+                                              t.prices, self.clock, self.policy))
 
     @cached_property
     def lots(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,10 +68,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     Used for a frame that several branches of a job read (the clearance
-    pool, the slice of current order lines): without it each branch would
-    recompute the frame's scans and shuffles.  The rows go to the shared
-    checkpoint folder, so a lost executor does not force a recompute of the
-    whole lineage.
+    pool, the slice of current order lines, the SKU catalog): without it
+    each branch would recompute the frame's scans and shuffles.  The rows
+    are written once as Parquet to a new folder in the shared checkpoint
+    folder and read back, so a lost executor never forces a recompute of
+    the lineage, and later reads get column pruning and filter pushdown.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/lotwise-frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
