@@ -1,4 +1,5 @@
-"""Each query with reference SQL agrees with DuckDB on the sf0.01 tables."""
+"""Each query with reference SQL agrees with DuckDB on the sf0.01 tables and
+on the odd tables (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
@@ -24,14 +25,15 @@ def query_function(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def duck():
-    return duck_connection(scale_dir("sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return request.param, duck_connection(scale_dir(request.param))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, duck, name):
-    df = query_function(name)(spark, scale_dir("sf0.01"))
+def test_query_matches_reference_sql(spark, tables, name):
+    scale, duck = tables
+    df = query_function(name)(spark, scale_dir(scale))
     sql = (SQL_DIR / f"{name}.sql").read_text()
     cols = df.columns
     assert_same_rows(rows_of_spark(df, cols), rows_of_duck(duck, sql, cols), name)
