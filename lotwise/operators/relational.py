@@ -6,9 +6,9 @@ well when one key holds a large share of the rows:
 * ``latest_version`` keeps the newest version of each key with a
   partially-aggregated ``max`` of a struct, so no group is ever sorted or
   collected whole.
-* ``current_lines`` applies that to the order-line change feed, shuffling
-  only the narrow (line_id, updated_at) pairs of the whole feed when the
-  caller needs just a slice of the current lines.
+* ``current_lines`` picks the current order-line versions with a hash
+  aggregate of the narrow (line_id, updated_at) pairs and a join back,
+  restricted to the slice of versions the caller needs.
 * ``running_sum`` computes an ordered running total in two levels so that
   a hot group is split by its first ordering key.
 """
@@ -40,25 +40,25 @@ def current_lines(lines: DataFrame, keep: Column | None = None,
     """Current version of each order line (greatest ``updated_at`` per
     ``line_id``), restricted to current versions satisfying ``keep``.
 
-    Without ``keep`` every line is deduplicated.  With ``keep`` only the
-    versions that satisfy it are deduplicated, and a narrow semi-join of all
-    (line_id, updated_at) pairs checks that the chosen version is also the
-    newest overall: a line whose newest version fails ``keep`` (for example a
-    correction to another payment mode) is dropped, as it should be.
+    The newest ``updated_at`` of every line is a hash aggregate of the
+    narrow (line_id, updated_at) pairs, combined map-side before the
+    shuffle, so it stays cheap even for a line with many versions.  Only the
+    versions that satisfy ``keep`` are then joined to it on ``line_id`` (the
+    aggregate is already partitioned that way) and kept when they are the
+    newest.  A line whose newest version fails ``keep`` (for example a
+    correction to another payment mode) therefore drops, as it should.
+    Copies of one version collapse in a final ``distinct``.
     """
     cols = list(columns) if columns is not None else list(lines.columns)
     for needed in ("line_id", "updated_at"):
         if needed not in cols:
             cols.append(needed)
-    if keep is None:
-        return latest_version(lines.select(*cols), ["line_id"], ["updated_at"])
-    candidates = latest_version(lines.filter(keep).select(*cols), ["line_id"], ["updated_at"])
-    newest = (lines.select("line_id", "updated_at")
-              .join(candidates.select("line_id"), "line_id", "left_semi")
-              .groupBy("line_id").agg(F.max("updated_at").alias("_newest")))
-    return (candidates.join(newest, "line_id")
+    newest = lines.groupBy("line_id").agg(F.max("updated_at").alias("_newest"))
+    rows = (lines if keep is None else lines.filter(keep)).select(*cols)
+    return (rows.join(newest, "line_id")
             .filter(F.col("updated_at") == F.col("_newest"))
-            .drop("_newest"))
+            .select(*cols)
+            .distinct())
 
 
 def latest_per_group(df: DataFrame, key: Sequence[str], order: Sequence[str],

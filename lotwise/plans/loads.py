@@ -9,6 +9,8 @@ without deleting anything and a stopped run is never visible.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,10 +75,16 @@ class CurrentLinesTable:
 
 
 def order_lines_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the order-line change feed into the current-lines table and
-    return the table."""
+    """Merge the order-line change feed of ``source_dir`` into its
+    current-lines table and return the table.
+
+    Each source folder has a table of its own (under a key derived from the
+    folder), so rerunning over the same feed is idempotent and two feeds
+    never mix.
+    """
     ensure_utc(spark)
-    table = CurrentLinesTable(spark, root or work_root(spark))
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    table = CurrentLinesTable(spark, f"{(root or work_root(spark)).rstrip('/')}/feeds/{key}")
     return table.merge(SourceTables(spark, source_dir).order_lines)
 
 
