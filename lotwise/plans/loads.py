@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lotwise.config import RunClock
 from lotwise.functions import ensure_utc
 from lotwise.operators import quality
-from lotwise.operators.relational import latest_version
-from lotwise.session import checkpoint_dir, work_root
+from lotwise.operators.relational import current_lines
+from lotwise.session import work_root
 from lotwise.sources.publish import RunPublisher, committed_run, read_published
 from lotwise.sources.schemas import ORDER_LINE_COLUMNS, SOURCE_TABLES
 from lotwise.sources.tables import SourceTables
@@ -45,12 +45,12 @@ def order_lines_load(spark: SparkSession, source_dir: str, root: str | None = No
 class CurrentLinesTable:
     """The current-lines table: the newest version of every order line.
 
-    Each merge writes a new version folder holding
-    ``latest_version(current ∪ incoming)`` and commits it; readers see the
-    newest committed version.  Newer ``updated_at`` wins and copies collapse,
-    so merging batches in any split, order or repetition gives the same
-    table.  The merged frame is checkpointed before it is written so the
-    write never reads the version it replaces.
+    Each merge writes a new version folder holding the current lines of
+    ``current ∪ incoming`` and commits it; readers see the newest committed
+    version.  Newer ``updated_at`` wins and copies collapse, so merging
+    batches in any split, order or repetition gives the same table.  The
+    new version goes to a folder of its own, so reading the version it
+    replaces while writing is safe.
     """
 
     JOB = "current_lines"
@@ -63,11 +63,10 @@ class CurrentLinesTable:
         return read_published(self.spark, self.root, self.JOB, "table", None)
 
     def merge(self, incoming: DataFrame) -> DataFrame:
-        checkpoint_dir(self.spark)
         batch = incoming.select(*ORDER_LINE_COLUMNS)
         current = self.read()
         rows = batch if current is None else current.select(*ORDER_LINE_COLUMNS).unionByName(batch)
-        merged = latest_version(rows, ["line_id"], ["updated_at"]).checkpoint()
+        merged = current_lines(rows, columns=ORDER_LINE_COLUMNS)
         pub = RunPublisher(self.spark, self.root, self.JOB)
         path = pub.write_parquet(merged, "table")
         pub.commit()

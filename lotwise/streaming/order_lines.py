@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from lotwise.config import RunClock
 from lotwise.functions import date_lit, ensure_utc
-from lotwise.operators.relational import latest_version
+from lotwise.operators.relational import current_lines
 from lotwise.session import work_root
 from lotwise.sources.schemas import ORDER_LINE_COLUMNS, SCHEMAS
 
@@ -85,7 +85,7 @@ def read_current_lines(spark: SparkSession, source: str, root: str | None = None
     """The current-lines table maintained by ``ingest_current_lines``."""
     _, sink = stream_paths(spark, "current_lines", source, root)
     log = spark.read.parquet(sink).select(*ORDER_LINE_COLUMNS)
-    return latest_version(log, ["line_id"], ["updated_at"])
+    return current_lines(log, columns=ORDER_LINE_COLUMNS)
 
 
 # -- signed deltas of paid units ------------------------------------------
