@@ -1,4 +1,4 @@
-"""Each query with reference SQL agrees with DuckDB on the sf0.01 tables and
+"""Each query that has a SQL statement of its result agrees with DuckDB on the sf0.01 tables and
 on the odd tables (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_its_sql(spark, tables, name):
     scale, duck = tables
     df = query_function(name)(spark, scale_dir(scale))
     sql = (SQL_DIR / f"{name}.sql").read_text()
