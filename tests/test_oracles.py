@@ -1,5 +1,5 @@
-"""Each query that has a SQL statement of its result agrees with DuckDB on the sf0.01 tables and
-on the odd tables (nulls, repeated rows and repeated keys)."""
+"""Each query with a SQL statement of its result agrees with DuckDB, on the
+sf0.01 tables and on the odd tables (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
