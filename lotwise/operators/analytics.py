@@ -106,7 +106,8 @@ def markdown_sales_lift(current: DataFrame, promotions: DataFrame, prices: DataF
     totals = marked.groupBy("sku", "org_id").agg(
         F.sum("units").alias("_all"),
         F.sum(F.when(F.col("_p"), F.col("units")).otherwise(F.lit(0))).alias("promo_units"))
-    out = totals.join(promo_days, ["sku", "org_id"])
+    # Every promoted pair is reported, including one that sold nothing.
+    out = promo_days.join(totals, ["sku", "org_id"], "left").fillna(0, ["_all", "promo_units"])
     out = out.withColumns({
         "base_days": F.lit(days) - F.col("promo_days"),
         "base_units": F.col("_all") - F.col("promo_units"),

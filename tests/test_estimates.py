@@ -96,3 +96,45 @@ def test_demand_model_beats_last_week_and_is_repeatable(spark):
     model_mae = sum(abs(p - a) for p, a, _ in scored) / len(scored)
     naive_mae = sum(abs(b - a) for _, a, b in scored) / len(scored)
     assert model_mae <= 0.9 * naive_mae
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sales_lift_matches_day_by_day_count(spark, scale):
+    folder = scale_dir(scale)
+    today = RunClock.of(None).today
+    first, last = today - dt.timedelta(days=56), today - dt.timedelta(days=1)
+    newest = {}
+    for r in spark.read.parquet(f"{folder}/order_lines.parquet").collect():
+        if r["line_id"] not in newest or r["updated_at"] > newest[r["line_id"]]["updated_at"]:
+            newest[r["line_id"]] = r
+    units = defaultdict(int)
+    for r in newest.values():
+        if r["payment_mode"] == "F" and first <= r["order_day"] <= last:
+            units[(r["sku"], r["org_id"], r["order_day"])] += r["quantity"]
+    pair_of = {r["price_id"]: (r["sku"], r["org_id"])
+               for r in spark.read.parquet(f"{folder}/prices.parquet").collect()}
+    promoted = defaultdict(set)
+    for p in spark.read.parquet(f"{folder}/promotions.parquet").collect():
+        if p["status"] == "cancelled" or p["price_id"] not in pair_of:
+            continue
+        start = dt.datetime.fromtimestamp(p["start_epoch"], dt.timezone.utc).date()
+        end = last if p["end_epoch"] is None else \
+            dt.datetime.fromtimestamp(p["end_epoch"] - 1, dt.timezone.utc).date()
+        day = max(start, first)
+        while day <= min(end, last):
+            promoted[pair_of[p["price_id"]]].add(day)
+            day += dt.timedelta(days=1)
+    exp = {}
+    for (sku, org), days in promoted.items():
+        if not days or len(days) >= 56:
+            continue
+        all_units = sum(v for (s, o, _), v in units.items() if (s, o) == (sku, org))
+        promo_units = sum(units.get((sku, org, d), 0) for d in days)
+        base_mean = (all_units - promo_units) / (56 - len(days))
+        lift = None if base_mean == 0 else (promo_units / len(days)) / base_mean - 1.0
+        exp[(sku, org)] = (len(days), promo_units, all_units - promo_units,
+                           None if lift is None else round(lift, 6))
+    got = {(r["sku"], r["org_id"]): (r["promo_days"], r["promo_units"], r["base_units"],
+                                     None if r["lift"] is None else round(r["lift"], 6))
+           for r in analytics.markdown_sales_lift(spark, folder).collect()}
+    assert got == exp
