@@ -17,9 +17,6 @@ from lotwise.llm.secrets import dismissal_limits, find_secrets, redact
 from lotwise.llm.sentencepiece_codec import encode_documents
 from lotwise.session import materialize
 
-#: A document in which no language has this share of the words has no language.
-LEAST_SHARE = 0.3
-
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped``, which are written first, so
@@ -28,9 +25,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without any word in a language."""
     found = identify_languages(docs, learn_languages(docs))
-    return _without(docs, found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_SHARE)))
+    return _without(docs, found.filter(F.col("lang_pred") == UNDETERMINED))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .filter("least < most").select("bucket")
     open_ids = materialize(placed.join(mixed, "bucket", "left_semi").select("id", "component").distinct())
     late = _confirmed(_rare_pairs(open_ids, sets, percent), sets, percent)
-    groups = connected_components(links.union(late))
+    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(late))
 
     found = copies.join(groups.withColumnRenamed("id", "rep"), "rep", "left") \
         .select("doc_id", F.coalesce("component", "rep").alias("component_id")).distinct()
