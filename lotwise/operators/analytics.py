@@ -4,6 +4,8 @@ waste, exposure quantiles, promotion sales lift and a weekly demand model.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,37 +88,47 @@ def promotion_days(promotions: DataFrame, prices: DataFrame, first, last) -> Dat
 
 
 def markdown_sales_lift(current: DataFrame, promotions: DataFrame, prices: DataFrame,
-                        clock: RunClock, days: int = 56) -> DataFrame:
-    """Paid daily units on promoted days against the other days of the same
-    (sku, org) over the ``days`` days before T.
-
-    Days without sales count as zero: per-pair totals and day counts are
-    enough (promoted units and days, all units, window length), so no
-    pair-by-day grid is built.  ``lift`` is the ratio of the two daily
-    means minus one; it is NULL when the base mean is 0.
+                        clock: RunClock, first: dt.date) -> DataFrame:
+    """Paid daily units on promoted days against the same weekdays without a
+    promotion, per (sku, org), from ``first`` to the day before T.
+
+    Days without sales count as zero: totals and day counts per weekday are
+    enough, so no pair-by-day grid is built.  ``base_daily_units`` weights the
+    other days' mean of each weekday by the promoted days on it.  Weekdays on
+    which the pair was always promoted have nothing to compare with and stay
+    out of both means; a pair without any other weekday has NULL means and a
+    NULL ``lift``, as has one whose base mean is 0.
     """
-    first, last = clock.day(-days), clock.day(-1)
+    last = clock.day(-1)
+    pair = ["sku", "org_id"]
     sales = (current.filter((F.col("payment_mode") == "F")
                             & F.col("order_day").between(date_lit(first), date_lit(last)))
-             .groupBy("sku", "org_id", F.col("order_day").alias("day"))
-             .agg(F.sum("quantity").alias("units")))
+             .groupBy(*pair, F.col("order_day").alias("day")).agg(F.sum("quantity").alias("units")))
     promo = promotion_days(promotions, prices, first, last)
-    promo_days = promo.groupBy("sku", "org_id").agg(F.count(F.lit(1)).alias("promo_days"))
-    marked = sales.join(promo.withColumn("_p", F.lit(True)), ["sku", "org_id", "day"], "left")
-    totals = marked.groupBy("sku", "org_id").agg(
-        F.sum("units").alias("_all"),
-        F.sum(F.when(F.col("_p"), F.col("units")).otherwise(F.lit(0))).alias("promo_units"))
+    by_weekday = [*pair, F.weekday("day").alias("weekday")]
+    promo_days = promo.groupBy(*by_weekday).agg(F.count(F.lit(1)).alias("promo_days"))
+    totals = (sales.join(promo.withColumn("_p", F.lit(True)), [*pair, "day"], "left").groupBy(*by_weekday)
+              .agg(F.sum("units").alias("_all"),
+                   F.sum(F.when(F.col("_p"), F.col("units")).otherwise(F.lit(0))).alias("promo_units")))
+    days = [(last - dt.timedelta(days=i)).weekday() for i in range((last - first).days + 1)]
+    length = F.array(*[F.lit(days.count(i)) for i in range(7)])
     # Every promoted pair is reported, including one that sold nothing.
-    out = promo_days.join(totals, ["sku", "org_id"], "left").fillna(0, ["_all", "promo_units"])
-    out = out.withColumns({
-        "base_days": F.lit(days) - F.col("promo_days"),
+    each = promo_days.join(totals, [*pair, "weekday"], "left").fillna(0, ["_all", "promo_units"])
+    each = each.withColumns({
+        "base_days": F.get(length, F.col("weekday")) - F.col("promo_days"),
         "base_units": F.col("_all") - F.col("promo_units"),
-    }).filter(F.col("base_days") > 0)
+    })
+    compared = F.col("base_days") > 0
+    out = each.groupBy(*pair).agg(
+        *[F.sum(c).alias(c) for c in ("promo_days", "base_days", "promo_units", "base_units")],
+        F.sum(F.when(compared, F.col("promo_days"))).alias("_days"),
+        F.sum(F.when(compared, F.col("promo_units"))).alias("_units"),
+        F.sum(F.when(compared, F.col("promo_days") * F.col("base_units") / F.col("base_days"))).alias("_base"))
     out = out.withColumns({
-        "promo_daily_units": F.col("promo_units") / F.col("promo_days"),
-        "base_daily_units": F.col("base_units") / F.col("base_days"),
+        "promo_daily_units": F.col("_units") / F.col("_days"),
+        "base_daily_units": F.col("_base") / F.col("_days"),
     })
-    return out.select("sku", "org_id", "promo_days", "base_days", "promo_units", "base_units",
+    return out.select(*pair, "promo_days", "base_days", "promo_units", "base_units",
                       "promo_daily_units", "base_daily_units",
                       (safe_divide("promo_daily_units", "base_daily_units") - F.lit(1.0)).alias("lift"))
 
@@ -168,8 +180,7 @@ def weekly_demand_forecast(forecasts: DataFrame, target_week) -> DataFrame:
     week = date_lit(target_week)
     assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
     train = assembler.transform(
-        feats.filter((F.col("week_start") < week) & F.col("sold_this_week").isNotNull()
-                     & (F.col("hist_n") > 0))
+        feats.filter((F.col("week_start") < week) & F.col("sold_this_week").isNotNull())
         .withColumn("label", F.col("sold_this_week").cast("double")))
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0,
                              solver="normal").fit(train)

@@ -123,10 +123,12 @@ def promotion_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def markdown_sales_lift(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Paid daily units on promoted days against other days per SKU and org."""
+    """Paid daily units on promoted days against the same weekdays without a
+    promotion per SKU and org, over the whole order history."""
     t, clock = _setup(spark, source_dir, as_of)
-    lines = _paid_since(t, clock.day(-56), clock.day(-1))
-    return analytics.markdown_sales_lift(lines, t.promotions, t.prices, clock)
+    first = t.order_lines.agg(F.min("order_day")).first()[0] or clock.day(-1)
+    lines = _paid_since(t, first, clock.day(-1))
+    return analytics.markdown_sales_lift(lines, t.promotions, t.prices, clock, first)
 
 
 def weekly_demand_forecast(spark: SparkSession, source_dir: str, target_week=None) -> DataFrame:

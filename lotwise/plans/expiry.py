@@ -188,7 +188,8 @@ def location_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_inbound(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Receipt date of the most recent receiving move per SKU and warehouse."""
+    """Receipt date (UTC) of the most recent receiving move per SKU and warehouse."""
+    ensure_utc(spark)
     return inventory.latest_inbound(SourceTables(spark, source_dir).inventory_moves)
 
 

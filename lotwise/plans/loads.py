@@ -73,6 +73,12 @@ class CurrentLinesTable:
         return self.spark.read.parquet(path)
 
 
+def feed_root(spark: SparkSession, source_dir: str, root: str | None) -> str:
+    """Output folder of one source folder's tables."""
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{(root or work_root(spark)).rstrip('/')}/feeds/{key}"
+
+
 def order_lines_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Merge the order-line change feed of ``source_dir`` into its
     current-lines table and return the table.
@@ -82,8 +88,7 @@ def order_lines_upsert(spark: SparkSession, source_dir: str, root: str | None =
     never mix.
     """
     ensure_utc(spark)
-    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    table = CurrentLinesTable(spark, f"{(root or work_root(spark)).rstrip('/')}/feeds/{key}")
+    table = CurrentLinesTable(spark, feed_root(spark, source_dir, root))
     return table.merge(SourceTables(spark, source_dir).order_lines)
 
 
@@ -125,12 +130,13 @@ def markdown_backfill(spark: SparkSession, source_dir: str, instants=None, root:
     Each instant is published as its own output partition with its own
     commit marker.  Instants already committed are skipped, so a stopped
     backfill resumes where it stopped; instants listed in ``recompute`` are
-    run again and replace their partition.
+    run again and replace their partition.  Every source folder has outputs of
+    its own, so backfills of two folders never mix.
     """
     from lotwise.plans.clearance import ClearanceRun
 
     ensure_utc(spark)
-    root = root or work_root(spark)
+    root = feed_root(spark, source_dir, root)
     tables = SourceTables(spark, source_dir)
     clocks = [RunClock.of(i) for i in (instants or default_backfill_instants())]
     redo = {RunClock.of(i).stamp for i in recompute}
@@ -139,7 +145,7 @@ def markdown_backfill(spark: SparkSession, source_dir: str, instants=None, root:
         if clock.stamp not in redo and committed_run(spark, root, job, clock) is not None:
             continue
         rows = ClearanceRun(spark, tables, clock).regional_schedule()
-        rows = rows.select(F.lit(clock.instant.replace(tzinfo=None)).cast("timestamp").alias("as_of"), *rows.columns)
+        rows = rows.select(F.timestamp_seconds(F.lit(clock.instant.timestamp())).alias("as_of"), *rows.columns)
         pub = RunPublisher(spark, root, job, clock)
         pub.write_parquet(rows, "feeds")
         pub.commit()

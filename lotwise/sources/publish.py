@@ -68,19 +68,21 @@ class RunPublisher:
         return path
 
     def commit(self) -> None:
-        row = [(self.run_id, self.clock.instant.replace(tzinfo=None), list(self.outputs),
-                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        row = [(self.run_id, self.clock.instant, list(self.outputs), dt.datetime.now(dt.timezone.utc))]
         marker = self.spark.createDataFrame(row, RUN_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.base}/_runs/as_of={self.clock.stamp}/run={self.run_id}")
 
 
-def committed_run(spark: SparkSession, root: str, job: str, as_of) -> str | None:
-    """Run id of the latest committed run of ``job`` for ``as_of``, if any."""
+def committed_run(spark: SparkSession, root: str, job: str, as_of, output: str | None = None) -> str | None:
+    """Run id of the latest committed run of ``job`` for ``as_of``, if any;
+    with ``output``, of the latest one that wrote it."""
     clock = RunClock.of(as_of)
     path = f"{root.rstrip('/')}/{job}/_runs/as_of={clock.stamp}"
     try:
         runs = spark.read.schema(RUN_SCHEMA).parquet(path)
+        if output is not None:
+            runs = runs.filter(F.array_contains("outputs", output))
         latest = runs.agg(F.max("run_id")).first()[0]
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -91,8 +93,9 @@ def committed_run(spark: SparkSession, root: str, job: str, as_of) -> str | None
 
 def read_published(spark: SparkSession, root: str, job: str, name: str, as_of,
                    fmt: str = "parquet", schema=None) -> DataFrame | None:
-    """The published output ``name`` of ``job`` for ``as_of`` (latest committed run)."""
-    run = committed_run(spark, root, job, as_of)
+    """The published output ``name`` of ``job`` for ``as_of``, from the latest
+    committed run that wrote it."""
+    run = committed_run(spark, root, job, as_of, name)
     if run is None:
         return None
     clock = RunClock.of(as_of)

@@ -12,6 +12,7 @@ import pytest
 from lotwise.config import RunClock
 from lotwise.plans import analytics
 from tests.conftest import scale_dir
+from tests.frames import close
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -102,9 +103,10 @@ def test_demand_model_beats_last_week_and_is_repeatable(spark):
 def test_sales_lift_matches_day_by_day_count(spark, scale):
     folder = scale_dir(scale)
     today = RunClock.of(None).today
-    first, last = today - dt.timedelta(days=56), today - dt.timedelta(days=1)
+    lines = spark.read.parquet(f"{folder}/order_lines.parquet").collect()
+    first, last = min(r["order_day"] for r in lines), today - dt.timedelta(days=1)
     newest = {}
-    for r in spark.read.parquet(f"{folder}/order_lines.parquet").collect():
+    for r in lines:
         if r["line_id"] not in newest or r["updated_at"] > newest[r["line_id"]]["updated_at"]:
             newest[r["line_id"]] = r
     units = defaultdict(int)
@@ -124,17 +126,24 @@ def test_sales_lift_matches_day_by_day_count(spark, scale):
         while day <= min(end, last):
             promoted[pair_of[p["price_id"]]].add(day)
             day += dt.timedelta(days=1)
+    calendar = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     exp = {}
     for (sku, org), days in promoted.items():
-        if not days or len(days) >= 56:
+        if not days:
             continue
-        all_units = sum(v for (s, o, _), v in units.items() if (s, o) == (sku, org))
-        promo_units = sum(units.get((sku, org, d), 0) for d in days)
-        base_mean = (all_units - promo_units) / (56 - len(days))
-        lift = None if base_mean == 0 else (promo_units / len(days)) / base_mean - 1.0
-        exp[(sku, org)] = (len(days), promo_units, all_units - promo_units,
-                           None if lift is None else round(lift, 6))
+        base_units, compared, sold, base = 0, 0, 0, 0.0
+        for weekday in {d.weekday() for d in days}:
+            on = [d for d in days if d.weekday() == weekday]
+            off = [d for d in calendar if d.weekday() == weekday and d not in days]
+            base_units += sum(units.get((sku, org, d), 0) for d in off)
+            if off:
+                compared += len(on)
+                sold += sum(units.get((sku, org, d), 0) for d in on)
+                base += len(on) * sum(units.get((sku, org, d), 0) for d in off) / len(off)
+        exp[(sku, org)] = (len(days), sum(units.get((sku, org, d), 0) for d in days), base_units,
+                           sold / base - 1.0 if compared and base else None)
     got = {(r["sku"], r["org_id"]): (r["promo_days"], r["promo_units"], r["base_units"],
-                                     None if r["lift"] is None else round(r["lift"], 6))
+                                     r["lift"])
            for r in analytics.markdown_sales_lift(spark, folder).collect()}
-    assert got == exp
+    assert {k: v[:3] for k, v in got.items()} == {k: v[:3] for k, v in exp.items()}
+    assert all(close(got[k][3], v[3], 1e-9) for k, v in exp.items())

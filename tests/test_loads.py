@@ -94,13 +94,23 @@ def test_backfill_resumes_and_matches_single_runs(spark):
     root = tempfile.mkdtemp(prefix="lotwise-backfill-")
     instants = [dt.datetime(2022, 7, d, 15, 0, 0, tzinfo=dt.timezone.utc) for d in (25, 26, 27)]
     loads.markdown_backfill(spark, folder, instants[:2], root=root)
-    first_runs = [committed_run(spark, root, "markdown_backfill", i) for i in instants[:2]]
+    own = loads.feed_root(spark, folder, root)
+    first_runs = [committed_run(spark, own, "markdown_backfill", i) for i in instants[:2]]
     out = loads.markdown_backfill(spark, folder, instants, root=root)
     # The two finished instants were skipped, the third was added.
-    assert [committed_run(spark, root, "markdown_backfill", i) for i in instants[:2]] == first_runs
-    assert committed_run(spark, root, "markdown_backfill", instants[2]) is not None
+    assert [committed_run(spark, own, "markdown_backfill", i) for i in instants[:2]] == first_runs
+    assert committed_run(spark, own, "markdown_backfill", instants[2]) is not None
     for instant in instants:
         clock = RunClock.of(instant)
         single = clearance.ClearanceRun(spark, folder, clock).regional_schedule()
         part = out.filter(out.as_of == clock.instant.replace(tzinfo=None)).drop("as_of")
         assert rows_of(part, single.columns) == rows_of(single), instant
+
+
+def test_backfills_of_two_folders_do_not_mix(spark):
+    root = tempfile.mkdtemp(prefix="lotwise-backfill-")
+    instant = dt.datetime(2022, 7, 27, 15, 0, 0, tzinfo=dt.timezone.utc)
+    for folder in map(scale_dir, ("sf0.001", "sf0.01")):
+        out = loads.markdown_backfill(spark, folder, [instant], root=root)
+        single = clearance.ClearanceRun(spark, folder, RunClock.of(instant)).regional_schedule()
+        assert rows_of(out, single.columns) == rows_of(single)
