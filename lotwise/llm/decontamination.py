@@ -9,7 +9,6 @@ the edit budget are reported.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,18 +30,24 @@ BITS = 22
 
 def plain(text: str | None) -> str:
     """Lower-case text with white space of any length as one space."""
-    return re.sub(r"\s+", " ", (text or "").lower()).strip()
+    return " ".join((text or "").lower().split())
+
+
+def _windows(points: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every window of ``width`` values, joined from two halves."""
+    if width == 1:
+        return points
+    left = _windows(points, width // 2)
+    right = left if width % 2 == 0 else _windows(points, width - width // 2)
+    count = len(points) - width + 1
+    shift = np.uint64(pow(0x100000001B3, width - width // 2, 1 << 64))
+    return left[:count] * shift + right[width // 2:width // 2 + count]
 
 
 def grams(text: str) -> np.ndarray:
     """64-bit hashes of the overlapping q-grams."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    if len(points) < Q:
-        return np.empty(0, np.uint64)
-    hashed = np.zeros(len(points) - Q + 1, np.uint64)
-    for k in range(Q):
-        hashed = hashed * np.uint64(0x100000001B3) + points[k:k + len(hashed)]
-    return mix(hashed)
+    return mix(_windows(points, Q)) if len(points) >= Q else np.empty(0, np.uint64)
 
 
 def banded_distance(pattern: str, text: str, width: int) -> tuple[int, int]:
