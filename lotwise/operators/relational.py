@@ -40,9 +40,9 @@ def current_lines(lines: DataFrame, keep: Column | None = None,
     """Current version of each order line (greatest ``updated_at`` per
     ``line_id``), restricted to current versions satisfying ``keep``.
 
-    The newest ``updated_at`` of every line is a hash aggregate of the
-    narrow (line_id, updated_at) pairs, combined map-side before the
-    shuffle, so it stays cheap even for a line with many versions.  Only the
+    The newest ``updated_at`` is a hash aggregate of the narrow (line_id,
+    updated_at) pairs, combined map-side before the shuffle, of those lines
+    that have a version satisfying ``keep``; no other can appear.  Only the
     versions that satisfy ``keep`` are then joined to it on ``line_id`` (the
     aggregate is already partitioned that way) and kept when they are the
     newest.  A line whose newest version fails ``keep`` (for example a
@@ -53,8 +53,11 @@ def current_lines(lines: DataFrame, keep: Column | None = None,
     for needed in ("line_id", "updated_at"):
         if needed not in cols:
             cols.append(needed)
-    newest = lines.groupBy("line_id").agg(F.max("updated_at").alias("_newest"))
-    rows = (lines if keep is None else lines.filter(keep)).select(*cols)
+    rows, versions = lines.select(*cols), lines.select("line_id", "updated_at")
+    if keep is not None:
+        rows = lines.filter(keep).select(*cols)
+        versions = versions.join(rows.select("line_id").distinct(), "line_id", "left_semi")
+    newest = versions.groupBy("line_id").agg(F.max("updated_at").alias("_newest"))
     return (rows.join(newest, "line_id")
             .filter(F.col("updated_at") == F.col("_newest"))
             .select(*cols)

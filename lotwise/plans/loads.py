@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from lotwise.config import RunClock
 from lotwise.functions import ensure_utc
 from lotwise.operators import quality
-from lotwise.operators.relational import current_lines
 from lotwise.session import work_root
+from lotwise.sources.line_table import CurrentLinesTable
 from lotwise.sources.publish import RunPublisher, committed_run, read_published
 from lotwise.sources.schemas import ORDER_LINE_COLUMNS, SOURCE_TABLES
-from lotwise.sources.tables import SourceTables
+from lotwise.sources.tables import SourceTables, check_columns
 
 
 def order_lines_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -33,44 +33,14 @@ def order_lines_load(spark: SparkSession, source_dir: str, root: str | None = No
     lines = SourceTables(spark, source_dir).order_lines
     checked = quality.validate_order_lines(lines)
     pub = RunPublisher(spark, root, "order_lines_load")
-    path = pub.write_parquet(checked, "checked")
-    landed = spark.read.parquet(path)
-    pub.write_parquet(landed.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-                      .repartition("order_day"), "valid", partition_by=["order_day"])
-    pub.write_parquet(landed.filter(F.col("reject_reason").isNotNull()), "quarantine")
+    # Rebalancing gives each day few files, yet splits days of many rows.
+    valid = pub.write_parquet(checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+                              .hint("rebalance", "order_day"), "valid", partition_by=["order_day"])
+    rejected = pub.write_parquet(checked.filter(F.col("reject_reason").isNotNull()), "quarantine")
     pub.commit()
-    return landed.select(*ORDER_LINE_COLUMNS, "reject_reason")
-
-
-class CurrentLinesTable:
-    """The current-lines table: the newest version of every order line.
-
-    Each merge writes a new version folder holding the current lines of
-    ``current ∪ incoming`` and commits it; readers see the newest committed
-    version.  Newer ``updated_at`` wins and copies collapse, so merging
-    batches in any split, order or repetition gives the same table.  The
-    new version goes to a folder of its own, so reading the version it
-    replaces while writing is safe.
-    """
-
-    JOB = "current_lines"
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def read(self) -> DataFrame | None:
-        return read_published(self.spark, self.root, self.JOB, "table", None)
-
-    def merge(self, incoming: DataFrame) -> DataFrame:
-        batch = incoming.select(*ORDER_LINE_COLUMNS)
-        current = self.read()
-        rows = batch if current is None else current.select(*ORDER_LINE_COLUMNS).unionByName(batch)
-        merged = current_lines(rows, columns=ORDER_LINE_COLUMNS)
-        pub = RunPublisher(self.spark, self.root, self.JOB)
-        path = pub.write_parquet(merged, "table")
-        pub.commit()
-        return self.spark.read.parquet(path)
+    columns = [*ORDER_LINE_COLUMNS, "reject_reason"]
+    return (spark.read.schema(lines.schema).parquet(valid).withColumn("reject_reason", F.lit(None).cast("string"))
+            .select(*columns).unionByName(spark.read.schema(checked.schema).parquet(rejected).select(*columns)))
 
 
 def feed_root(spark: SparkSession, source_dir: str, root: str | None) -> str:
@@ -94,10 +64,13 @@ def order_lines_upsert(spark: SparkSession, source_dir: str, root: str | None =
 
 def source_snapshot_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Land each source table unchanged under its declared schema and report
-    rows read and rows with a NULL key, counted on the landed copies."""
+    rows read and rows with a NULL key, counted on the landed copies.  Nothing
+    is published if a table lacks a declared column or has it in another type."""
     ensure_utc(spark)
     root = root or work_root(spark)
     t = SourceTables(spark, source_dir)
+    for name in SOURCE_TABLES:
+        check_columns(spark, t.path(name), name)
     pub = RunPublisher(spark, root, "source_snapshot")
     reports = []
     for name in SOURCE_TABLES:

@@ -49,6 +49,16 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def check_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Raise unless the files at ``path`` hold every declared column of table
+    ``name`` in its declared type.  Timestamps may come with or without a zone."""
+    found = {f.name: f.dataType.simpleString().removesuffix("_ntz") for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} ({f.dataType.simpleString()}, found {found.get(f.name, 'none')})"
+             for f in SCHEMAS[name] if found.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"table {name} does not have its declared columns: {', '.join(wrong)}")
+
+
 def csv_scan(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """Read headed CSV under a declared schema (no inference)."""
     return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")

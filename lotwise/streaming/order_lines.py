@@ -1,186 +1,56 @@
 """Structured Streaming over the order-line change feed.
 
-Two streams keep tables up to date as order-line versions arrive (late
-rows and corrections included) and survive stops and restarts through
-their checkpoints:
-
-* ``ingest_current_lines`` keeps the newest version per line id in Spark's
-  state store (a streaming ``max`` of a struct) and appends each
-  micro-batch's changed lines to a log.  The current-lines table is the
-  newest version per line id over that log.
-* ``stream_line_deltas`` keeps, per line id, the distinct versions seen
-  and the micro-batch each arrived in, and emits signed deltas: a
-  correction retracts the old version's units and adds the new one's.
-  Each batch's deltas are summed per (sku, org, day) before they are
-  written; summing them over batches gives the paid units table, and the
-  same table feeds the sales-velocity table.
-
-Both streams use only Spark's built-in stateful aggregation, so the state
-lives in the state store and the work stays in the JVM.  Both sinks only
-append.  A micro-batch replayed after a failure appends rows identical to
-the first attempt (keyed by line id or batch id), and readers drop those
-copies, so the tables stay exactly-once without deleting anything.
+``follow_order_lines`` merges every micro-batch into a current-lines table and
+updates the paid units per SKU, org and order day with it.  The stream's
+checkpoint keeps its progress, and the table remembers which batches it holds:
+a batch that Spark repeats after a stop is merged once.  Which version of a line
+counts depends on its version time alone, never on when or in which order the
+versions arrived.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lotwise.config import RunClock
 from lotwise.functions import date_lit, ensure_utc
-from lotwise.operators.relational import current_lines
 from lotwise.session import work_root
-from lotwise.sources.schemas import ORDER_LINE_COLUMNS, SCHEMAS
+from lotwise.sources.line_table import CurrentLinesTable
+from lotwise.sources.schemas import SCHEMAS
 
-def stream_paths(spark: SparkSession, name: str, source: str, root: str | None = None) -> tuple[str, str]:
-    """(checkpoint, sink) folders of a stream over ``source``: one pair per
-    source, so a restart finds its own checkpoint."""
-    key = hashlib.sha1(source.encode()).hexdigest()[:12]
-    base = f"{root or work_root(spark)}/streams/{name}/{key}"
-    return f"{base}/checkpoint", f"{base}/sink"
-
-
-def read_order_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The order-line files under ``source`` as a stream, under the declared
-    schema, a few files per micro-batch in file order."""
-    return (spark.readStream.schema(SCHEMAS["order_lines"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-
-
-def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: int | None = None):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination(timeout_s)
-    return query
-
-
-def _append_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
-    return write
-
-
-# -- current lines ------------------------------------------------------
-
-def ingest_current_lines(spark: SparkSession, source: str, root: str | None = None,
-                         files_per_batch: int = 1, available_now: bool = True):
-    """Start (or resume) the current-lines stream; returns the query."""
-    ensure_utc(spark)
-    checkpoint, sink = stream_paths(spark, "current_lines", source, root)
-    lines = read_order_line_stream(spark, source, files_per_batch)
-    rest = [c for c in ORDER_LINE_COLUMNS if c not in ("line_id", "updated_at")]
-    newest = lines.groupBy("line_id").agg(F.max(F.struct("updated_at", *rest)).alias("_v"))
-    changed = newest.select("line_id", *[F.col(f"_v.{c}").alias(c) for c in ["updated_at"] + rest])
-    builder = changed.writeStream.outputMode("update").foreachBatch(_append_batch(sink))
-    return _run(builder, checkpoint, available_now)
 
-
-def read_current_lines(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """The current-lines table maintained by ``ingest_current_lines``."""
-    _, sink = stream_paths(spark, "current_lines", source, root)
-    log = spark.read.parquet(sink).select(*ORDER_LINE_COLUMNS)
-    return current_lines(log, columns=ORDER_LINE_COLUMNS)
-
-
-# -- signed deltas of paid units ------------------------------------------
-
-#: Per-batch changes of paid units and lines per (sku, org, order day).
-DELTA_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("sku", T.LongType()),
-    T.StructField("org_id", T.IntegerType()), T.StructField("order_day", T.DateType()),
-    T.StructField("d_units", T.LongType()), T.StructField("d_lines", T.LongType()),
-])
-
-
-def _version() -> Column:
-    """The fields of one line version that the paid-units table needs,
-    ordered so that the greatest struct is the newest version."""
-    return F.struct(F.col("updated_at"), F.col("arrival"),
-                    (F.col("payment_mode") == "F").alias("paid"), "quantity", "sku", "org_id", "order_day")
+def stream_folder(spark: SparkSession, source: str, root: str | None = None) -> str:
+    """Folder of the stream over ``source``, with its checkpoint and table."""
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{root or work_root(spark)}/streams/order_lines/{key}"
 
 
-def version_changes(changed: DataFrame) -> DataFrame:
-    """Signed contributions of the lines one micro-batch touched.
+def follow_order_lines(spark: SparkSession, source: str, root: str | None = None,
+                       files_per_batch: int | None = None, every: str | None = None) -> CurrentLinesTable:
+    """Start or resume the stream over the files that match ``source``.
 
-    ``changed`` holds, per touched line, every distinct version seen so far
-    (``versions``), each stamped with the trigger time of the micro-batch it
-    arrived in.  The newest stamp is the current batch's.  The line's counted
-    version before the batch is the newest of the earlier arrivals; after it,
-    the newest of all.  If the newest version moved, the old one is retracted
-    (if it was paid) and the new one added (if it is paid).
-    """
-    v = F.col("versions")
-    batch_time = F.array_max(F.transform(v, lambda x: x["arrival"]))
-    before = F.array_max(F.filter(v, lambda x: x["arrival"] < F.col("_batch_time")))
-    after = F.array_max(v)
-    moved = F.col("_old").isNull() | (F.col("_new.updated_at") > F.col("_old.updated_at"))
-    steps = (changed.withColumn("_batch_time", batch_time)
-             .select(before.alias("_old"), after.alias("_new"))
-             .filter(moved))
-    retract = steps.filter(F.col("_old.paid")).select(
-        F.col("_old.sku").alias("sku"), F.col("_old.org_id").alias("org_id"),
-        F.col("_old.order_day").alias("order_day"), (-F.col("_old.quantity")).alias("d_units"),
-        F.lit(-1).cast("long").alias("d_lines"))
-    add = steps.filter(F.col("_new.paid")).select(
-        F.col("_new.sku").alias("sku"), F.col("_new.org_id").alias("org_id"),
-        F.col("_new.order_day").alias("order_day"), F.col("_new.quantity").alias("d_units"),
-        F.lit(1).cast("long").alias("d_lines"))
-    return retract.unionByName(add)
-
-
-def _append_changes(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = (version_changes(batch).groupBy("sku", "org_id", "order_day")
-                  .agg(F.sum("d_units").alias("d_units"), F.sum("d_lines").alias("d_lines"))
-                  .filter((F.col("d_units") != 0) | (F.col("d_lines") != 0)))
-        (deltas.select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
-         .write.mode("append").parquet(path))
-    return write
-
-
-def stream_line_deltas(spark: SparkSession, source: str, root: str | None = None,
-                       files_per_batch: int = 1, available_now: bool = True):
-    """Start (or resume) the paid-units delta stream; returns the query.
-
-    The state is a built-in streaming aggregation per line id: the set of
-    distinct versions of the line, each stamped with its micro-batch's
-    trigger time (``current_timestamp`` is fixed per batch and restored when
-    a batch is replayed).  The update-mode output of a batch is exactly the
-    touched lines; ``version_changes`` turns them into signed deltas, which
-    are summed per (sku, org, order day) and appended with the batch id.
+    It takes all files there are and ends, or, with ``every`` (such as "5
+    minutes"), goes on in the background.  ``files_per_batch`` limits a
+    micro-batch.
     """
     ensure_utc(spark)
-    checkpoint, sink = stream_paths(spark, "paid_unit_deltas", source, root)
-    lines = read_order_line_stream(spark, source, files_per_batch).withColumn("arrival", F.current_timestamp())
-    versions = lines.groupBy("line_id").agg(F.collect_set(_version()).alias("versions"))
-    builder = versions.writeStream.outputMode("update").foreachBatch(_append_changes(sink))
-    return _run(builder, checkpoint, available_now)
-
-
-def read_line_deltas(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Deltas written so far; rows of a replayed batch appear once."""
-    _, sink = stream_paths(spark, "paid_unit_deltas", source, root)
-    try:
-        log = spark.read.schema(DELTA_SCHEMA).parquet(sink)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        log = spark.createDataFrame([], DELTA_SCHEMA)
-    return log.dropDuplicates(["batch_id", "sku", "org_id", "order_day"])
+    folder = stream_folder(spark, source, root)
+    reader = spark.readStream.schema(SCHEMAS["order_lines"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        CurrentLinesTable(batch.sparkSession, folder).merge(batch, batch_id)
 
-def daily_units_table(deltas: DataFrame) -> DataFrame:
-    """Paid units and lines per (sku, org, order day) from signed deltas;
-    groups whose lines all moved away are absent."""
-    return (deltas.groupBy("sku", "org_id", "order_day")
-            .agg(F.sum("d_units").alias("units"), F.sum("d_lines").alias("lines"))
-            .filter(F.col("lines") > 0))
+    writer = reader.parquet(source).writeStream.foreachBatch(merge).option("checkpointLocation", f"{folder}/checkpoint")
+    if every:
+        writer.trigger(processingTime=every).start()
+    else:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    return CurrentLinesTable(spark, folder)
 
 
 def velocity_table(daily: DataFrame, clock: RunClock, short_days: int = 2, long_days: int = 4) -> DataFrame:
@@ -203,23 +73,15 @@ def _source(source_dir: str) -> str:
 
 def order_lines_stream_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream the order-line files into the current-lines table; return it."""
-    src = _source(source_dir)
-    ingest_current_lines(spark, src, root)
-    return read_current_lines(spark, src, root)
+    return follow_order_lines(spark, _source(source_dir), root).read()
 
 
 def daily_units_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Paid units per SKU, org and order day kept up to date by the stream."""
-    src = _source(source_dir)
-    stream_line_deltas(spark, src, root)
-    return daily_units_table(read_line_deltas(spark, src, root)).select(
-        "sku", "org_id", "order_day", "units", "lines")
+    return follow_order_lines(spark, _source(source_dir), root).daily_units()
 
 
 def sales_velocity_stream(spark: SparkSession, source_dir: str, as_of=None,
                           root: str | None = None) -> DataFrame:
     """Two- and four-day paid velocity per SKU and org kept up to date by the stream."""
-    src = _source(source_dir)
-    stream_line_deltas(spark, src, root)
-    daily = daily_units_table(read_line_deltas(spark, src, root))
-    return velocity_table(daily, RunClock.of(as_of))
+    return velocity_table(follow_order_lines(spark, _source(source_dir), root).daily_units(), RunClock.of(as_of))

@@ -14,7 +14,7 @@ from lotwise.config import RunClock
 from lotwise.plans import clearance, loads
 from lotwise.sources.publish import committed_run, read_published
 from lotwise.sources.schemas import ORDER_LINE_COLUMNS, SOURCE_TABLES
-from lotwise.sources.tables import SourceTables
+from lotwise.sources.tables import SourceTables, check_columns
 from tests.conftest import scale_dir
 
 
@@ -41,6 +41,13 @@ def test_snapshot_load_round_trips_every_table(spark, scale):
         assert report[name]["null_key_rows"] == source.filter(source[key].isNull()).count()
 
 
+def test_missing_or_retyped_columns_fail_the_check(spark):
+    folder = tempfile.mkdtemp(prefix="lotwise-land-")
+    spark.sql("select '11' code, 5 label").write.parquet(f"{folder}/categories.parquet")
+    with pytest.raises(ValueError, match=r"label \(string, found int\), label_en \(string, found none\)"):
+        check_columns(spark, f"{folder}/categories.parquet", "categories")
+
+
 def newest_lines(rows):
     best = {}
     for r in rows:

@@ -4,6 +4,7 @@ repeated rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import defaultdict
@@ -11,6 +12,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from lotwise.sources.line_table import CurrentLinesTable
+from lotwise.sources.schemas import SCHEMAS
 from lotwise.streaming import order_lines as streams
 from tests.conftest import scale_dir
 
@@ -40,8 +43,16 @@ def newest_versions(frame):
     return best
 
 
+def stamp(value):
+    """A comparable UTC time without zone."""
+    import pandas as pd
+
+    value = pd.Timestamp(value)
+    return value.tz_convert(None) if value.tzinfo is not None else value
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_restarted_delta_stream_matches_batch(spark, scale):
+def test_restarted_stream_matches_batch(spark, scale):
     import pandas as pd
 
     schema, pieces = split_feed(scale_dir(scale), 4)
@@ -49,40 +60,60 @@ def test_restarted_delta_stream_matches_batch(spark, scale):
     root = tempfile.mkdtemp(prefix="lotwise-stream-")
     for i in (0, 1):
         write_piece(schema, pieces[i], src, i)
-    streams.stream_line_deltas(spark, src, root)
-    # The stream stops here; more files arrive and it is started again from
-    # its checkpoint.
-    for i in (2, 3):
-        write_piece(schema, pieces[i], src, i)
-    streams.stream_line_deltas(spark, src, root)
-    streams.stream_line_deltas(spark, src, root)
+    streams.follow_order_lines(spark, src, root, files_per_batch=1)
+    # The stream stops here; more files arrive, one of them for the second
+    # time, and it is started again from its checkpoint.
+    for i, piece in ((2, 2), (3, 3), (4, 0)):
+        write_piece(schema, pieces[piece], src, i)
+    streams.follow_order_lines(spark, src, root)
+    table = streams.follow_order_lines(spark, src, root)
 
+    newest = newest_versions(pd.concat(pieces))
     units, lines = defaultdict(int), defaultdict(int)
-    for r in newest_versions(pd.concat(pieces)).values():
+    for r in newest.values():
         if r["payment_mode"] == "F":
             key = (r["sku"], None if pd.isna(r["org_id"]) else int(r["org_id"]), r["order_day"])
             units[key] += int(r["quantity"])
             lines[key] += 1
-    got = {(r["sku"], r["org_id"], r["order_day"]): (r["units"], r["lines"])
-           for r in streams.daily_units_table(streams.read_line_deltas(spark, src, root)).collect()}
-    assert got == {k: (units[k], lines[k]) for k in lines}
-
-
-def test_restarted_ingest_keeps_the_newest_version(spark):
-    import pandas as pd
-
-    schema, pieces = split_feed(scale_dir("odd"), 3)
-    src = tempfile.mkdtemp(prefix="lotwise-src-")
-    root = tempfile.mkdtemp(prefix="lotwise-stream-")
-    write_piece(schema, pieces[0], src, 0)
-    streams.ingest_current_lines(spark, src, root)
-    write_piece(schema, pieces[1], src, 1)
-    write_piece(schema, pieces[2], src, 2)
-    streams.ingest_current_lines(spark, src, root)
-    newest = newest_versions(pd.concat(pieces))
-    got = {r["line_id"]: r["updated_at"] for r in streams.read_current_lines(spark, src, root).collect()}
-    assert set(got) == set(newest)
-    def utc(value):
-        stamp = pd.Timestamp(value)
-        return stamp.tz_convert(None) if stamp.tzinfo is not None else stamp
-    assert all(utc(got[k]) == utc(v["updated_at"]) for k, v in newest.items())
+    daily = {(r["sku"], r["org_id"], r["order_day"]): (r["units"], r["lines"]) for r in table.daily_units().collect()}
+    assert daily == {k: (units[k], lines[k]) for k in lines}
+    got = [(r["line_id"], stamp(r["updated_at"])) for r in table.read().select("line_id", "updated_at").collect()]
+    assert sorted(got) == sorted((k, stamp(v["updated_at"])) for k, v in newest.items())
+
+
+def line(spark, line_id, units, version, mode="F"):
+    """One version of an order line, made up for the test."""
+    day = dt.date(2022, 7, 20)
+    at = dt.datetime(2022, 7, 20, version, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(line_id, 1, 1, 5, None, day, None, units, mode, None, None, at, at)],
+                                 SCHEMAS["order_lines"])
+
+
+def test_repeated_batches_and_corrections_move_units_once(spark):
+    table = CurrentLinesTable(spark, tempfile.mkdtemp(prefix="lotwise-lines-"), n_parts=4)
+    assert table.read().count() == table.daily_units().count() == 0
+
+    def units():
+        return [(r["units"], r["lines"]) for r in table.daily_units().collect()]
+
+    table.merge(line(spark, 1, 3, 2), 0)
+    table.merge(line(spark, 1, 9, 1), 1)  # an older version comes late
+    assert units() == [(3, 1)]
+    table.merge(line(spark, 1, 4, 3), 2)
+    table.merge(line(spark, 1, 7, 4), 2)  # batch 2 is already in the table
+    assert units() == [(4, 1)]
+    table.merge(line(spark, 1, 4, 5, "R"), 3)
+    assert units() == [] and table.read().first()["payment_mode"] == "R"
+
+
+def test_merge_rewrites_only_the_parts_it_touches(spark):
+    table = CurrentLinesTable(spark, tempfile.mkdtemp(prefix="lotwise-lines-"), n_parts=8)
+    first = line(spark, 0, 1, 1)
+    for i in range(1, 40):
+        first = first.union(line(spark, i, 1, 1))
+    table.merge(first.coalesce(1))
+    files = set(table.read().inputFiles())
+    table.merge(line(spark, 7, 2, 2))
+    now = set(table.read().inputFiles())
+    assert len(files - now) == len(now - files) == 1 and len(files & now) == len(files) - 1
+    assert table.read().count() == 40
