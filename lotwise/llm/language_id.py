@@ -7,9 +7,7 @@ shorter ones until some are known.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,45 +19,61 @@ from lotwise.llm.batches import parts
 
 UNDETERMINED = "und"
 LONGEST = 5
-LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class LanguageModel:
     """Scores words by language from counts of words and character n-grams.
 
     ``counts`` has, for each length of n-gram and for words (length 0), the
-    number of times that every language has each entry.
+    number of times that every language has each entry.  An entry's scores are
+    its log frequencies relative to the mean language.
     """
 
     def __init__(self, languages: list[str], counts: dict[int, dict[str, list[int]]]):
-        self.languages, self.tables = languages, {}
+        self.languages = languages
+        self.rows: dict[int, dict[str, int]] = {}
+        # Row 0 is for words of which nothing is known.
+        scores, size = [np.zeros((1, len(languages)))], 1
         for length, table in counts.items():
-            totals = np.sum(list(table.values()), 0) + 0.5 * len(table)
-            self.tables[length] = {k: np.log((np.array(v) + 0.5) / totals) for k, v in table.items()}
-        self.word = lru_cache(maxsize=300_000)(self._word)
-
-    def _word(self, word: str) -> np.ndarray:
-        """Log scores of the letters of a word, relative to the mean language."""
-        letters = "".join(LETTERS.findall(word.lower()))
-        scores = self.tables.get(0, {}).get(letters) if letters else None
-        if letters and scores is None:
-            marked = f" {letters} "
-            for length in range(LONGEST, 0, -1):
-                table = self.tables.get(length, {})
-                known = [table[g] for i in range(len(marked) - length + 1) if (g := marked[i:i + length]) in table]
-                if known:
-                    scores = np.mean(known, 0)
-                    break
-        return np.zeros(len(self.languages)) if scores is None else scores - scores.mean()
+            seen = np.array(list(table.values())) + 0.5
+            logs = np.log(seen / seen.sum(0))
+            scores.append(logs - logs.mean(1, keepdims=True))
+            self.rows[length] = dict(zip(table, range(size, size + len(table))))
+            size += len(table)
+        self.scores = np.vstack(scores)
+
+    def _entries(self, letters: str) -> list[int]:
+        """Rows of the word or, if it is unseen, of its longest known n-grams."""
+        row = self.rows.get(0, {}).get(letters)
+        if row is not None:
+            return [row]
+        marked = f" {letters} "
+        for length in range(LONGEST, 0, -1):
+            table = self.rows.get(length, {})
+            known = [table[g] for i in range(len(marked) - length + 1) if (g := marked[i:i + length]) in table]
+            if known:
+                return known
+        return [0]
+
+    def score_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of each word's letters, and whether it has any."""
+        found, sizes, worded = [], np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        for i, word in enumerate(words):
+            letters = word.lower()
+            if not letters.isalpha():
+                letters = "".join(filter(str.isalpha, letters))
+            entries = self._entries(letters) if letters else [0]
+            found += entries
+            sizes[i], worded[i] = len(entries), bool(letters)
+        sums = np.add.reduceat(self.scores[found], np.cumsum(sizes) - sizes)
+        return sums / sizes[:, None], worded
 
     def predict(self, texts: pa.StringArray) -> tuple[list[str], np.ndarray]:
         """Language and score of each text.  The score is the mean share of the
         language in the text's words; texts without letters are undetermined."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         numbers = words.flatten().dictionary_encode()
-        distinct = numbers.dictionary.to_pylist()
-        scores = np.array([self.word(w) for w in distinct]).reshape(-1, len(self.languages))
-        worded = np.array([bool(LETTERS.search(w)) for w in distinct], bool)
+        scores, worded = self.score_words(numbers.dictionary.to_pylist())
         shares = np.exp(scores) / np.exp(scores).sum(1, keepdims=True) * worded[:, None]
         sums = np.zeros((len(texts), 2 * len(self.languages) + 1))
         rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
@@ -116,15 +130,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     if model is None:
         return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    languages = model.languages
-    tables = rows.sparkSession.sparkContext.broadcast((languages, model.tables))
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = LanguageModel(languages, {})
-        own.tables = tables.value[1]
         for batch in batches:
             for part in parts(batch):
-                found, scores = own.predict(part.column(1))
+                found, scores = shared.value.predict(part.column(1))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.string()), pa.array(scores)],
                                                  ["doc_id", "lang_pred", "score"])
 
