@@ -69,6 +69,25 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Operational tables, which the snapshot load lands.
 SOURCE_TABLES = tuple(SCHEMAS)
 
+#: Archives and dated rules, which the audits read besides.
+SCHEMAS |= {
+    "dated_price_rules": _struct(
+        ("rule_id", LONG), ("rule_type", STR), ("sku", LONG), ("category_id", INT), ("price_code", STR),
+        ("floor_price", DBL), ("valid_from", DATE), ("valid_to", DATE),
+    ),
+    "published_markdowns": _struct(
+        ("rec_id", LONG), ("run_at", TS), ("warehouse_id", INT), ("org_id", INT), ("sku", LONG),
+        ("expire_epoch", LONG), ("days_to_ship", INT), ("qty_to_clear", LONG), ("recent_discount", DBL),
+        ("sell_through", DBL), ("discount", DBL), ("base_price", DBL), ("promo_price", DBL),
+        ("price_code", STR), ("class", STR),
+    ),
+    "disposal_moves": _struct(
+        ("move_id", LONG), ("sku", LONG), ("warehouse_id", INT), ("location_no", STR), ("move_type", STR),
+        ("reason", STR), ("quantity", LONG), ("moved_epoch", LONG),
+    ),
+}
+
 ORDER_LINE_COLUMNS = tuple(SCHEMAS["order_lines"].fieldNames())
