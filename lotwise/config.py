@@ -136,6 +136,15 @@ class ClearancePolicy:
     flash_view_pos: int = 99
     max_order_quantity: int = 5
     reason: str = "Clearance"
+    # Options, all off by default.  Lots pair only with the demand of their own site:
+    match_site: bool = False
+    # A promoted SKU without recent sales gets all steps instead of dropping out:
+    stalled_as_zero: bool = False
+    # The discount falls by a tenth at a sell-through of ``fast_sell_through``:
+    ease_fast_sellers: bool = False
+    fast_sell_through: float = 2.0
+    # A restriction of a two-digit category holds for its whole department:
+    match_department: bool = False
 
 
 @dataclass(frozen=True)

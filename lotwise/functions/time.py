@@ -25,10 +25,6 @@ def date_lit(d: dt.date) -> Column:
     return F.lit(d).cast("date")
 
 
-def epoch_to_timestamp(epoch) -> Column:
-    return F.timestamp_seconds(col(epoch))
-
-
 def utc_date_of_epoch(epoch) -> Column:
     """UTC calendar date of an epoch second."""
     return F.to_date(F.timestamp_seconds(col(epoch)))

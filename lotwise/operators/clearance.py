@@ -33,10 +33,12 @@ def clearance_candidates(pool: DataFrame, sites: DataFrame, price_demand: DataFr
     bookings, keeping lots with units left to clear.
 
     ``sites`` is ``active_sites`` (a lot in a warehouse without an active
-    site drops).  A lot pairs with every price-demand row of its (sku, org).
+    site drops).  A lot pairs with every price-demand row of its (sku, org),
+    and of its site if these rows have one.
     """
     lots = pool.join(sites.select("warehouse_id", "site_id", "org_id"), "warehouse_id")
-    rows = (lots.join(price_demand, ["sku", "org_id"], "left")
+    place = ["org_id", "site_id"] if "site_id" in price_demand.columns else ["org_id"]
+    rows = (lots.join(price_demand, ["sku", *place], "left")
             .join(stock, ["sku", "site_id"], "left")
             .join(velocity, ["sku", "org_id"], "left")
             .join(recent, ["sku", "org_id"], "left")
@@ -93,12 +95,21 @@ def with_sell_through(df: DataFrame, policy: ClearancePolicy = ClearancePolicy()
 
 
 def with_markdown_ladder(df: DataFrame, policy: ClearancePolicy = ClearancePolicy()) -> DataFrame:
-    """Raise the recent discount by 0-4 steps according to sell-through."""
+    """Raise the recent discount by 0-4 steps according to sell-through.
+
+    Without a sell-through the raw discount is 0, or all steps are added with
+    the policy's ``stalled_as_zero``.  ``ease_fast_sellers`` lowers the
+    discount of lots that sell far too fast.
+    """
     short, near, other = policy.steps
     step = F.when(F.col("shelf_life") <= policy.short_life_days, F.lit(short)) \
         .when(F.col("days_to_ship") <= policy.near_ship_days, F.lit(near)).otherwise(F.lit(other))
     d, st = F.col("discount_pct"), F.col("sell_through")
+    if policy.stalled_as_zero:
+        st = F.coalesce(st, F.lit(0.0))
     raw = F.when(st.isNull(), F.lit(0.0))
+    if policy.ease_fast_sellers:
+        raw = raw.when(st >= policy.fast_sell_through, snap_nearest(d * 0.9, policy.snap))
     for threshold, steps in policy.ladder:
         raw = raw.when(st >= threshold, d + F.lit(float(steps)) * F.col("step"))
     raw = raw.otherwise(d + F.lit(float(policy.max_steps)) * F.col("step"))
@@ -137,9 +148,10 @@ def with_price_floors(df: DataFrame, floors: DataFrame) -> DataFrame:
 
 
 def without_exempt_and_restricted(df: DataFrame, exemptions: DataFrame, restrictions: DataFrame,
-                                  category_col) -> DataFrame:
+                                  category_col, department_col=None) -> DataFrame:
     """Drop rows of exempt SKUs and rows whose (category id, price code) is
-    a restricted pair.
+    a restricted pair.  With ``department_col``, the department's number, a
+    restriction of a category below 100 holds for that whole department.
 
     Both lists are plain joins: the planner broadcasts them when their
     measured size is under the broadcast threshold and shuffles otherwise.
@@ -149,6 +161,10 @@ def without_exempt_and_restricted(df: DataFrame, exemptions: DataFrame, restrict
     out = out.withColumn("_cat", category_col)
     out = out.join(rules, (F.col("_cat") == F.col("_rc")) & (F.col("price_code") == F.col("_rp")),
                    "left_anti")
+    if department_col is not None:
+        out = out.withColumn("_dept", department_col)
+        out = out.join(rules.filter("_rc < 100"), (F.col("_dept") == F.col("_rc")) & (F.col("price_code") == F.col("_rp")),
+                       "left_anti").drop("_dept")
     return out.drop("_cat")
 
 
@@ -172,19 +188,21 @@ REVIEW_COLUMNS = [
 ]
 
 
-def review_from_priced(priced: DataFrame, exemptions: DataFrame, restrictions: DataFrame) -> DataFrame:
+def review_from_priced(priced: DataFrame, exemptions: DataFrame, restrictions: DataFrame,
+                       policy: ClearancePolicy = ClearancePolicy()) -> DataFrame:
     """Review rows from decisions that already carry their floor check:
     exempt SKUs and restricted pairs removed, repeated rows kept."""
-    out = without_exempt_and_restricted(priced, exemptions, restrictions, as_int("category_code"))
+    department = F.substring("category_code", 1, 2).try_cast("int") if policy.match_department else None
+    out = without_exempt_and_restricted(priced, exemptions, restrictions, as_int("category_code"), department)
     out = out.withColumn("reported_sell_through", F.coalesce("reported_sell_through", F.lit(0.0)))
     return out.select(*REVIEW_COLUMNS)
 
 
 def clearance_review(decisions: DataFrame, floors: DataFrame, exemptions: DataFrame,
-                     restrictions: DataFrame) -> DataFrame:
+                     restrictions: DataFrame, policy: ClearancePolicy = ClearancePolicy()) -> DataFrame:
     """Review rows: priced decisions with their floor check, minus exempt
     SKUs and restricted pairs.  Repeated rows stay."""
-    return review_from_priced(with_price_floors(decisions, floors), exemptions, restrictions)
+    return review_from_priced(with_price_floors(decisions, floors), exemptions, restrictions, policy)
 
 
 def clearance_summary(candidates: DataFrame, review: DataFrame) -> DataFrame:

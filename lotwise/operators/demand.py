@@ -179,13 +179,15 @@ def heavy_skus(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def weekly_price_demand(forecasts: DataFrame, products: DataFrame, sites: DataFrame,
                         prices: DataFrame, pool_skus: DataFrame, clock: RunClock,
-                        cuisines=ALLOWED_CUISINES, excluded_departments=("01", "02")) -> DataFrame:
+                        cuisines=ALLOWED_CUISINES, excluded_departments=("01", "02"),
+                        by_site: bool = False) -> DataFrame:
     """Base price, cost and two weeks of local sales per pooled SKU and org
     for the Tuesday week of T.
 
     Forecast rows reach prices through their site's org; a forecast without
     a price row keeps one row with the price columns NULL.  The daily rate
     is ``(this week + last week) / 14`` rounded half up (exact decimals).
+    ``by_site`` keeps the rows of different sites apart, under their ``site_id``.
     """
     week = clock.week_start
     fc = (forecasts.filter((F.col("week_start") == date_lit(week))
@@ -202,7 +204,7 @@ def weekly_price_demand(forecasts: DataFrame, products: DataFrame, sites: DataFr
     total = (F.col("sold_this_week") + F.col("sold_last_week")).cast("decimal(20,0)")
     daily = F.round(total / F.lit(14), 0).cast("long")
     return rows.select(
-        "sku", "org_id", F.coalesce("base_price", "price").alias("base_price"), "list_cost",
+        *(["site_id"] if by_site else []), "sku", "org_id", F.coalesce("base_price", "price").alias("base_price"), "list_cost",
         "storage_type", "price_code", "cuisine", "category_code", "sold_this_week", "sold_last_week",
         daily.alias("daily_sold_qty"),
     ).distinct()

@@ -49,10 +49,10 @@ def latest_inbound(moves: DataFrame) -> DataFrame:
     """Receipt date of the highest-id RECEIVE move per (sku, warehouse)."""
     latest = (moves.filter(F.col("move_type") == "RECEIVE")
               .groupBy("sku", "warehouse_id")
-              .agg(F.max(F.struct("move_id", "inbound_id", "moved_epoch")).alias("_m")))
-    return latest.select("sku", "warehouse_id", F.col("_m.move_id").alias("move_id"),
-                         F.col("_m.inbound_id").alias("inbound_id"),
-                         utc_date_of_epoch("_m.moved_epoch").alias("receipt_date"))
+              .agg(F.max_by("inbound_id", "move_id").alias("inbound_id"),
+                   F.max_by("moved_epoch", "move_id").alias("moved_epoch"), F.max("move_id").alias("move_id")))
+    return latest.select("sku", "warehouse_id", "move_id", "inbound_id",
+                         utc_date_of_epoch("moved_epoch").alias("receipt_date"))
 
 
 def _lot_quantities(placements: DataFrame, levels: DataFrame) -> DataFrame:

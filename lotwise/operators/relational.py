@@ -3,9 +3,6 @@
 These are compositions of built-in DataFrame operations chosen to behave
 well when one key holds a large share of the rows:
 
-* ``latest_version`` keeps the newest version of each key with a
-  partially-aggregated ``max`` of a struct, so no group is ever sorted or
-  collected whole.
 * ``current_lines`` picks the current order-line versions with a hash
   aggregate of the narrow (line_id, updated_at) pairs and a join back,
   restricted to the slice of versions the caller needs.
@@ -21,20 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_version(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple.
-
-    Rows equal in ``key`` and ``order`` must be copies of each other.  The
-    aggregation is a hash aggregate of ``max(struct(order..., rest...))``,
-    which combines map-side before the shuffle.
-    """
-    key, order = list(key), list(order)
-    rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_v")
-    out = df.groupBy(*key).agg(packed)
-    return out.select(*key, *[F.col(f"_v.{c}").alias(c) for c in order + rest]).select(*df.columns)
-
-
 def current_lines(lines: DataFrame, keep: Column | None = None,
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Current version of each order line (greatest ``updated_at`` per
@@ -73,11 +56,6 @@ def latest_per_group(df: DataFrame, key: Sequence[str], order: Sequence[str],
     return df.groupBy(*key).agg(packed).select(*key, *[F.col(f"_v.{c}").alias(c) for c in value])
 
 
-def distinct_on(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop repeated rows of ``key`` whose other columns are copies."""
-    return df.dropDuplicates(list(key))
-
-
 def running_sum(df: DataFrame, group: Sequence[str], split: str, order: Sequence[str],
                 value: str | Column, out: str) -> DataFrame:
     """Running total of ``value`` per ``group`` in (``split``, ``order``...) order.

@@ -11,7 +11,8 @@ frame.
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ class ClearanceRun:
     def price_demand(self) -> DataFrame:
         t, p = self.tables, self.policies.clearance
         return demand.weekly_price_demand(t.forecasts, t.products, t.sites, t.prices, self.pool_skus,
-                                          self.clock, p.cuisines, p.excluded_departments)
+                                          self.clock, p.cuisines, p.excluded_departments, p.match_site)
 
     @cached_property
     def velocity(self) -> DataFrame:
@@ -118,7 +119,8 @@ class ClearanceRun:
 
     @cached_property
     def review(self) -> DataFrame:
-        return ops.clearance_review(self.decisions, self.floors, self.exemptions, self.restrictions)
+        return ops.clearance_review(self.decisions, self.floors, self.exemptions, self.restrictions,
+                                    self.policies.clearance)
 
     # -- publishing -----------------------------------------------------
     def schedule(self, review: DataFrame | None = None) -> DataFrame:
@@ -152,8 +154,8 @@ class ClearanceRun:
         root = root or work_root(self.spark)
         pub = RunPublisher(self.spark, root, JOB, self.clock)
         priced = self.spark.read.parquet(pub.write_parquet(self.priced, "recommendations"))
-        review_path = pub.write_parquet(ops.review_from_priced(priced, self.exemptions, self.restrictions),
-                                        "review_table")
+        review_path = pub.write_parquet(ops.review_from_priced(priced, self.exemptions, self.restrictions,
+                                                               self.policies.clearance), "review_table")
         review = self.spark.read.parquet(review_path)
         sched = self.regional_schedule(review)
         if feeds:
@@ -293,6 +295,25 @@ def clearance_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataF
     return ops.clearance_summary(run.candidates, run.review)
 
 
+def clearance_policy_comparison(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Recommendations, mean discount and units to clear per org, as the rules
+    are and with each of the policy's options switched on alone."""
+    run = run_for(spark, source_dir, as_of)
+    candidates, parts = materialize(run.candidates), []
+    for setting in ("default", "match_site", "stalled_as_zero", "ease_fast_sellers", "match_department"):
+        options = {} if setting == "default" else {setting: True}
+        policies = replace(run.policies, clearance=replace(run.policies.clearance, **options))
+        other = ClearanceRun(spark, run.tables, run.clock, policies)
+        # The runs share what the option leaves as it is.
+        other.pool, other.current_lines = run.pool, run.current_lines
+        if setting != "match_site":
+            other.candidates = candidates
+        parts.append(other.review.groupBy(F.lit(setting).alias("setting"), "org_id").agg(
+            F.count(F.lit(1)).alias("recommendations"), F.avg("discount").alias("mean_discount"),
+            F.sum("qty_to_clear").alias("units_to_clear")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def sku_exemptions(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """SKUs exempt from markdowns on the run date."""
     return pricing.sku_exemptions(SourceTables(spark, source_dir).price_rules, RunClock.of(as_of))

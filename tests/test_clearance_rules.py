@@ -9,11 +9,13 @@ results are compared as multisets.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from lotwise.config import ClearancePolicy, RunClock
+from lotwise.config import ClearancePolicy, Policies, RunClock
 from lotwise.operators import clearance as ops
 from lotwise.plans import clearance
 from tests.conftest import scale_dir
@@ -266,3 +268,56 @@ def test_floor_flag_compares_without_clamping(spark, candidate_schema):
     out = {r["sku"]: r for r in ops.with_price_floors(decided(spark, candidate_schema, rows), floors).collect()}
     assert close(out[7]["promo_price"], 6.0) and out[7]["class"] == "change" and out[7]["price_priority"] == "Y"
     assert out[8]["class"] == "algo" and out[8]["price_priority"] == "N"
+
+
+# -- options ---------------------------------------------------------------
+
+def test_options_for_stalled_and_fast_sellers(spark, candidate_schema):
+    rows = [candidate(sku=1, discount_pct=10.0, units_2d=0, days_2d=None),
+            candidate(sku=2, discount_pct=40.0, units_2d=200, days_2d=2, category_code="2100"),
+            candidate(sku=3, discount_pct=40.0, units_2d=20, days_2d=2, category_code="2100", qty_to_clear=100)]
+    df = spark.createDataFrame([Row(**{c: r[c] for c in ops.CANDIDATE_COLUMNS}) for r in rows], candidate_schema)
+
+    def discounts(**options):
+        out = ops.clearance_decisions(df, RunClock.of(None), replace(POLICY, **options))
+        return {r["sku"]: r["discount"] for r in out.collect()}
+
+    assert discounts() == {2: 40.0, 3: 40.0}
+    assert discounts(stalled_as_zero=True) == {1: 20.0, 2: 40.0, 3: 40.0}
+    assert discounts(ease_fast_sellers=True) == {2: 35.0, 3: 40.0}
+
+
+def test_department_restrictions_and_exemptions(spark):
+    rows = spark.createDataFrame([(1, "1350", "Std"), (2, "1350", "Club"), (3, "2101", "Std"), (4, "1350", None),
+                                  (5, None, "Std"), (6, "2101", "Club")], "sku long, category_code string, price_code string")
+    rules = spark.createDataFrame([(13, "Std"), (2101, "Club")], "category_id int, price_code string")
+    exempt = spark.createDataFrame([(3,)], "sku long")
+    category, department = F.col("category_code").cast("int"), F.substring("category_code", 1, 2).cast("int")
+
+    def left(*columns):
+        return sorted(r["sku"] for r in ops.without_exempt_and_restricted(rows, exempt, rules, *columns).collect())
+
+    assert left(category) == [1, 2, 4, 5]
+    assert left(category, department) == [2, 4, 5]
+
+
+def test_lots_pair_with_the_demand_of_their_own_site(spark):
+    folder = scale_dir("sf0.01")
+    run = clearance.ClearanceRun(spark, folder, None, Policies(clearance=ClearancePolicy(match_site=True)))
+    by_site = {(r["site_id"], r["sku"], r["org_id"]) for r in run.price_demand.collect()}
+    got = [tuple(r) for r in run.candidates.select("site_id", "sku", "org_id").collect()]
+    assert got and set(got) <= by_site
+
+
+def test_policy_comparison_starts_from_the_review(spark):
+    folder = scale_dir("sf0.01")
+    rows = clearance.clearance_policy_comparison(spark, folder).collect()
+    assert len({(r["setting"], r["org_id"]) for r in rows}) == len(rows)
+    assert {r["setting"] for r in rows} == {"default", "match_site", "stalled_as_zero", "ease_fast_sellers",
+                                            "match_department"}
+    summary = {r["org_id"]: (r["recommended"], r["units_to_clear"])
+               for r in clearance.clearance_summary(spark, folder).collect() if r["recommended"]}
+    totals = {s: {r["org_id"]: (r["recommendations"], r["units_to_clear"]) for r in rows if r["setting"] == s}
+              for s in ("default", "stalled_as_zero")}
+    assert totals["default"] == summary
+    assert all(totals["stalled_as_zero"][org][0] >= n for org, (n, _) in summary.items())

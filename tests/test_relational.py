@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from lotwise.operators.relational import current_lines, latest_per_group, latest_version, running_sum
+from lotwise.operators.relational import current_lines, latest_per_group, running_sum
 
 
 def make_rows(seed: int = 7):
@@ -52,13 +52,6 @@ def test_running_sum_plan_splits_the_hot_group(spark, capsys):
     assert "Window" in plan and "split" in plan and "Python" not in plan
 
 
-def test_latest_version_keeps_the_newest_row_per_key(spark):
-    rows = [(1, 10, "a"), (1, 30, "c"), (1, 20, "b"), (2, 5, "x"), (2, 5, "x"), (3, 1, None)]
-    df = spark.createDataFrame(rows, "k int, v int, payload string")
-    got = sorted(tuple(r) for r in latest_version(df, ["k"], ["v"]).collect())
-    assert got == [(1, 30, "c"), (2, 5, "x"), (3, 1, None)]
-
-
 def test_latest_per_group_ranks_missing_values_lowest(spark):
     rows = [(1, 5, None), (1, 5, 20.0), (1, 4, 90.0), (2, None, 10.0)]
     df = spark.createDataFrame(rows, "k int, start int, discount double").withColumn(
