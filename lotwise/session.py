@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(app: str = "lotwise", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC session time zone,
-    adaptive execution with partition coalescing and skew-join splitting,
-    and a disk-backed state store for the streams."""
+    and adaptive execution with partition coalescing and skew-join splitting."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -22,12 +21,6 @@ def build_session(app: str = "lotwise", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
-        # Stream state (one entry per order line) outgrows executor memory
-        # at scale; RocksDB keeps it on local disk with changelog
-        # checkpoints to the stream's checkpoint folder.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

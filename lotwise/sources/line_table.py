@@ -44,7 +44,7 @@ def paid_units(lines: DataFrame) -> DataFrame:
 class CurrentLinesTable:
     """The table under ``root``.  ``n_parts`` counts when the table is made."""
 
-    def __init__(self, spark: SparkSession, root: str, n_parts: int = 64):
+    def __init__(self, spark: SparkSession, root: str, n_parts: int = 32):
         self.spark, self.n_parts = spark, n_parts
         self.base = f"{root.rstrip('/')}/current_lines"
 
