@@ -3,7 +3,10 @@
 Only suffixes at minimisers are kept: in every window of word sequences, the
 one with the smallest hash.  Two documents that share a passage of 50 words
 keep the same suffix inside it.  Sorted suffixes bring equal text side by
-side; neighbours are compared and their match is extended to both sides.
+side; neighbours are compared and their match is extended to both sides.  That
+compares all suffixes that start alike as long as they are few.  Where they are
+many, the 50-word windows around them are grouped by hash instead, which finds
+every shared one without comparing pairs.
 """
 
 from __future__ import annotations
@@ -22,49 +25,82 @@ from lotwise.session import materialize
 LEAST = 50
 SEED = 12
 LEFT = LEAST - SEED
-#: Rows after a suffix in sorted order that it is compared with.
+#: Rows after a suffix in sorted order that it is compared with.  Word sequences
+#: that occur too often for all to be compared are grouped by window.
 NEAR = 4
 
 
-def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept word sequences and their hashes."""
-    if len(words) < LEAST:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    seeds = np.zeros(len(words) - SEED + 1, np.uint64)
+def sequences(words: np.ndarray) -> np.ndarray:
+    """Hashes of all sequences of 12 words."""
+    seeds = np.zeros(max(len(words) - SEED + 1, 0), np.uint64)
     for k in range(SEED):
         seeds = seeds * np.uint64(0x9E3779B97F4A7C15) + words[k:k + len(seeds)]
-    seeds = mix(seeds)
+    return mix(seeds)
+
+
+def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the kept word sequences, their hashes, and the first and
+    last (exclusive) of the 50-word windows in which each is the smallest."""
+    if len(words) < LEAST:
+        none = np.empty(0, np.int64)
+        return none, none.view(np.uint64), none, none
+    seeds = sequences(words)
     windows = np.lib.stride_tricks.sliding_window_view(seeds, LEFT + 1)
-    at = np.unique(np.concatenate([windows[i:i + 50_000].argmin(1) + np.arange(i, min(i + 50_000, len(windows)))
-                                   for i in range(0, len(windows), 50_000)]))
-    return at, seeds[at]
+    smallest = np.concatenate([windows[i:i + 50_000].argmin(1) + np.arange(i, min(i + 50_000, len(windows)))
+                               for i in range(0, len(windows), 50_000)])
+    at, first = np.unique(smallest, return_index=True)
+    return at, seeds[at], first, np.append(first[1:], len(windows))
+
+
+def window_hashes(words: np.ndarray) -> np.ndarray:
+    """Hashes of all windows of 50 words, from the sequences that cover them."""
+    seeds = sequences(words)
+    total = np.zeros(len(words) - LEAST + 1, np.uint64)
+    for k in (*range(0, LEFT, SEED), LEFT):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + seeds[k:k + len(total)]
+    return mix(total)
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in parts(batch):
             found = [minimisers(word_hashes(t)) for t in part.column(1).to_pylist()]
-            rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
+            rows = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
+            at, seed, first, last = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(rows)), pa.array(np.concatenate([a for a, _ in found]).astype(np.int32)),
-                 pa.array(np.concatenate([s for _, s in found]).view(np.int64))], ["doc_id", "at", "seed"])
+                [part.column(0).take(pa.array(rows)), pa.array(at.astype(np.int32)), pa.array(seed.view(np.int64)),
+                 pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["doc_id", "at", "seed", "first", "last"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words after (50) and before (38) each repeated seed, four bytes a word."""
+    """Words after (50) and before (38) each seed that is repeated a few times,
+    four bytes a word, and the hashes of the windows around frequent ones."""
+    names = ["doc_id", "at", "suffix", "before", "hash"]
     for batch in batches:
         for part in parts(batch):
             rows, ats, right, left = [], [], [], []
-            for i, (text, places) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
-                words = (word_hashes(text) >> np.uint64(32)).astype(">u4")
+            owners, starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            for i, (text, places, runs) in enumerate(zip(*(part.column(k).to_pylist() for k in (1, 2, 3)))):
+                full = word_hashes(text)
+                words = (full >> np.uint64(32)).astype(">u4")
                 for at in places:
                     rows.append(i)
                     ats.append(at)
                     right.append(words[at:at + LEAST].tobytes())
                     left.append(words[max(at - LEFT, 0):at][::-1].tobytes())
+                if runs:
+                    at = np.concatenate([np.arange(r["first"], r["last"]) for r in runs])
+                    owners.append(np.full(len(at), i))
+                    starts.append(at)
+                    hashes.append(window_hashes(full)[at])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(rows, pa.int64())), pa.array(ats, pa.int32()), pa.array(right, pa.binary()),
-                 pa.array(left, pa.binary())], ["doc_id", "at", "suffix", "before"])
+                 pa.array(left, pa.binary()), pa.nulls(len(rows), pa.int64())], names)
+            at = np.concatenate(starts)
+            none = pa.nulls(len(at), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(np.concatenate(owners))), pa.array(at.astype(np.int32)), none, none,
+                 pa.array(np.concatenate(hashes).view(np.int64))], names)
 
 
 def _matrix(runs: list[bytes], width: int) -> np.ndarray:
@@ -123,21 +159,28 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    seeds = materialize(texts.mapInArrow(_seeds, f"doc_id {kind}, at int, seed long"))
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    places = (seeds.join(shared.select("seed"), "seed", "left_semi").groupBy("doc_id")
-              .agg(F.sort_array(F.collect_list("at")).alias("places")))
-    suffixes = materialize(texts.join(places, "doc_id").mapInArrow(
-        _suffixes, f"doc_id {kind}, at int, suffix binary, before binary"))
+    seeds = materialize(texts.mapInArrow(_seeds, f"doc_id {kind}, at int, seed long, first int, last int"))
+    shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
+              .filter("a < b").select("seed", (F.col("n") > NEAR + 1).alias("frequent")))
+    places = seeds.join(shared, "seed").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.when(~F.col("frequent"), F.col("at")))).alias("places"),
+        F.collect_list(F.when(F.col("frequent"), F.struct("first", "last"))).alias("runs"))
+    marked = materialize(texts.join(places, "doc_id").mapInArrow(
+        _suffixes, f"doc_id {kind}, at int, suffix binary, before binary, hash long"))
+    suffixes = marked.filter("hash IS NULL").drop("hash")
+    windows = marked.filter("hash IS NOT NULL").select("doc_id", F.col("at").alias("start"), "hash")
+    common = windows.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
+    grouped = (windows.join(common.select("hash"), "hash", "left_semi")
+               .select("doc_id", "start", (F.col("start") + LEAST).alias("end")))
 
     order = ["suffix", "before", "doc_id", "at"]
     matched = f"doc_id {kind}, at int, end int, suffix binary, before binary"
     sorted_rows = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     found = materialize(sorted_rows.mapInArrow(_neighbours, matched))
     # A few rows per partition: what lies on both sides of each border.
-    edges = found.filter("end IS NULL").drop("end").coalesce(1).sortWithinPartitions(*order)
+    edges = found.filter("end IS NULL").drop("end").distinct().coalesce(1).sortWithinPartitions(*order)
     across = edges.mapInArrow(_neighbours, matched)
-    spans = found.union(across).filter("end IS NOT NULL").select("doc_id", F.col("at").alias("start"), "end").distinct()
+    spans = found.union(across).filter("end IS NOT NULL").select("doc_id", F.col("at").alias("start"), "end").distinct().union(grouped)
 
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("doc_id").orderBy("start", "end")

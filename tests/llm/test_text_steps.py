@@ -89,6 +89,25 @@ def test_shared_passages_are_found(texts, docs):
     assert not {r["doc_id"] for r in repeated_passages(docs).collect()} & {*range(5), *range(40, 62)}
 
 
+def test_passages_around_frequent_lines_are_found(spark):
+    # Made-up texts: one line that many share, with text before it that two share, and a long repetition with a copy.
+    rng = random.Random(8)
+    line = sentence(rng, 14)
+    rows = [f"{sentence(rng, 60)} {line} {sentence(rng, 60)}" for _ in range(150)]
+    for _ in range(20):
+        before = sentence(rng, 37)
+        rows += [f"{sentence(rng, 20)} {before} {line} {sentence(rng, 60)}" for _ in range(2)]
+    rows += [" ".join([sentence(rng, 15)] * 40)] * 2
+    windows: dict[tuple, set] = {}
+    for i, text in enumerate(rows):
+        words = text.split()
+        for k in range(len(words) - 49):
+            windows.setdefault(tuple(words[k:k + 50]), set()).add((i, k))
+    shared = {(i, k + j) for at in windows.values() if len({i for i, _ in at}) > 1 for i, k in at for j in range(50)}
+    found = repeated_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], k) for r in found for k in range(r["start"], r["end"])} == shared
+
+
 def test_tokens_equal_the_library(texts, docs):
     codec = Codec(vocabulary())
     rng = random.Random(1)
