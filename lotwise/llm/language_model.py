@@ -1,112 +1,125 @@
-"""Quality scores from an interpolated modified Kneser-Ney n-gram model.
+"""Quality scores from an interpolated modified Kneser-Ney model of words.
 
-The model is trained on trusted text and works on characters, which are
-reduced to 40 classes: its tables have at most 40 to the power of 4 entries,
-however long the text.  A document's perplexity is compared with a quantile of
+The model counts all words and word pairs of trusted text.  It is kept as a
+table with one weight for each of them, such that the log probability of a
+text is the sum of the weights of the words and pairs it has.  Scoring is then
+one join of every document's counts with that table, neither of which has to
+fit into one machine.  A document's perplexity is compared with a quantile of
 the trusted documents of its language.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import parts
+from lotwise.llm.shingles import mix, word_hashes
 from lotwise.session import materialize
 
-CLASSES, ORDER = 40, 4
+#: Characters of scripts written without spaces (Thai to Khmer, kana, Han); each counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
+GRAM = F.xxhash64
 
 
-def _classes() -> np.ndarray:
-    """Class of each code point: white space, a to z, digits, sentence marks,
-    other signs, capitals, and nine classes for all other characters."""
-    table = 31 + np.arange(0x110000, dtype=np.int64) % 9
-    table[:128] = 29
-    for group, number in ((range(33), 0), (range(48, 58), 27), (map(ord, ".,;:'-"), 28), (range(65, 91), 30)):
-        table[list(group)] = number
-    table[97:123] = np.arange(1, 27)
-    return table
+def _counted(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of neighbouring words and then single words, as (first, second,
+    has a first, times).  Zero stands for both ends of the text."""
+    words = word_hashes(text if text.isascii() else UNSPACED.sub(r" \g<0> ", text))
+    if not len(words):
+        return words, words, words.astype(bool), words.astype(np.int64)
+    ended = np.pad(words, 1)
+    _, at, times = np.unique(mix(ended[:-1]) + ended[1:], return_index=True, return_counts=True)
+    single, often = np.unique(ended[1:], return_counts=True)
+    return (np.concatenate([ended[at], single]), np.concatenate([ended[at + 1], single]),
+            np.arange(len(at) + len(single)) < len(at), np.concatenate([times, often]))
 
 
-TABLE = _classes()
-
-
-def ngrams(text: str) -> np.ndarray:
-    """Numbers of the overlapping n-grams of a text that starts after white space."""
-    points = TABLE[np.frombuffer((" " * (ORDER - 1) + text).encode("utf-32-le"), np.uint32)]
-    out = np.zeros(len(text), np.int64)
-    for k in range(ORDER):
-        out = out * CLASSES + points[k:k + len(out)]
-    return out
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(CLASSES ** ORDER, np.int64)
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in parts(batch, 0):
-            for text in part.column(0).to_pylist():
-                np.add.at(total, ngrams(text), 1)
-    seen = np.flatnonzero(total)
-    for i in range(0, len(seen), 100_000):
-        some = seen[i:i + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["gram", "n"])
-
-
-def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log probability of the last character class of every n-gram.
-
-    Every task counts its own texts; the counts are then summed by n-gram.
-    Lower orders count in how many contexts a shorter n-gram occurs.  At each
-    order the counts are joined with the totals of their context, which share
-    a shard with them, and the mass taken off by the three discounts goes to
-    the next lower order.  Without trusted text all classes are equally likely.
+        for part in parts(batch):
+            found = [_counted(t or "") for t in part.column(1).to_pylist()]
+            first, second, paired, times = (np.concatenate(x) for x in zip(*found))
+            # One more row for each text with words says how many there are, its end included.
+            total = np.array([n[~two].sum() for _, _, two, n in found], np.int64)
+            some = np.flatnonzero(total)
+            rows = np.concatenate([np.repeat(np.arange(len(found)), [len(x[0]) for x in found]), some])
+            none = np.ones(len(some), bool)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(rows)),
+                 pa.array(np.concatenate([first.view(np.int64), total[some]]), mask=np.concatenate([~paired, none])),
+                 pa.array(np.concatenate([second.view(np.int64), total[some]]), mask=np.concatenate([np.zeros(len(paired), bool), none])),
+                 pa.array(np.concatenate([times, total[some]]).astype(np.int32))], ["doc_id", "first", "second", "n"])
+
+
+def grams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """How often each document has each word pair (``first``, ``second``) and
+    word (``second`` alone); the row with neither counts all its words."""
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(_grams, f"doc_id {kind}, first long, second long, n int")
+
+
+def _discount(level: DataFrame) -> Column:
+    """What the counts ``n`` of a level give up for n-grams never seen."""
+    few = {r["n"]: r["grams"] for r in level.filter("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("grams")).collect()}
+    n1, n2, n3, n4 = (few.get(i, 0) + 1 for i in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    taken = [min(max(d, 0.05), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+    return F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
+
+
+def train(trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The model as ``gram``, ``weight`` and ``only``, the document that alone has the gram.
+
+    Words count by the number of different words before them.  The weight of
+    a word is what it adds to the log probability of an unknown word, plus
+    the log of the share it leaves to pairs never seen, as every word also
+    comes before another.  The weight of a pair is what it adds to those.
     """
-    texts = trusted.select(F.col(text_col).alias("text")).dropna()
-    counts = materialize(texts.mapInArrow(_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    levels = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        levels.append(levels[-1].groupBy((F.col("gram") % CLASSES ** order).alias("gram"))
-                      .agg(F.count(F.lit(1)).alias("n")))
-    p = np.full(1, 1 / CLASSES)
-    for order, level in enumerate(reversed(levels), 1):
-        few = {r["n"]: r["docs"] for r in level.filter("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("docs")).collect()}
-        n1, n2, n3, n4 = (few.get(i, 0) + 1 for i in range(1, 5))
-        y = n1 / (n1 + 2 * n2)
-        taken = [min(max(d, 0.05), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
-        discount = F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
-        own = level.withColumn("context", F.floor(F.col("gram") / CLASSES)).withColumn("off", discount)
-        contexts = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("rest"))
-        rows = own.join(contexts, "context").select(
-            "gram", "context", ((F.col("n") - F.col("off")) / F.col("total")).alias("p"),
-            (F.col("rest") / F.col("total")).alias("rest")).toPandas()
-        rest = np.ones(CLASSES ** (order - 1))
-        rest[rows["context"].to_numpy(np.int64)] = rows["rest"]
-        # The shorter n-gram drops the first character of this one.
-        lower = np.tile(p, CLASSES) if order > 1 else np.repeat(p, CLASSES)
-        p = np.repeat(rest, CLASSES) * lower
-        p[rows["gram"].to_numpy(np.int64)] += rows["p"]
-    return np.log(p).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
+    ids = [F.min("low").alias("low"), F.max("high").alias("high")]
+    pairs = materialize(grams(trusted, id_col, text_col).filter("first IS NOT NULL").groupBy("first", "second").agg(
+        F.sum("n").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
+    off = _discount(pairs)
+    before = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), (F.sum(off) / F.sum("n")).alias("rest"))
+    after = materialize(pairs.groupBy(F.col("second").alias("word")).agg(F.count(F.lit(1)).alias("n"), *ids))
+    less = _discount(after)
+    sums = after.agg(F.sum("n").alias("n"), F.sum(less).alias("off"), F.count(F.lit(1)).alias("words")).first()
+    unknown = sums["off"] / sums["n"] / (sums["words"] + 1) if sums["words"] else 1.0
+    words = materialize(after.withColumn("p", (F.col("n") - less) / F.lit(sums["n"] or 1) + unknown).join(before, "word")
+                        .select("word", "p", "total", "rest", "low", "high"))
+    only = F.when(F.col("low") == F.col("high"), F.col("low")).alias("only")
+    none = F.lit(None).cast("long")
+    single = words.select(GRAM(none, "word").alias("gram"), F.log(F.col("p") / unknown * F.col("rest")).alias("weight"), only)
+    double = (pairs.join(words.select(F.col("word").alias("first"), "total", "rest"), "first")
+              .join(words.select(F.col("word").alias("second"), "p"), "second")
+              .select(GRAM("first", "second").alias("gram"),
+                      F.log1p((F.col("n") - off) / F.col("total") / F.col("rest") / F.col("p")).alias("weight"), only))
+    every = trusted.sparkSession.range(1).select(
+        GRAM(none, none).alias("gram"), F.lit(float(np.log(unknown))).alias("weight"), F.lit(None).cast(words.schema["low"].dataType).alias("only"))
+    return reduce(DataFrame.union, (single, double, every))
+
+
+def perplexities(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  lang_col: str = "lang") -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` per row; null for texts that are null or empty."""
-    table = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts(batch):
-                found = [float(np.exp(-table.value[ngrams(t)].mean(dtype=np.float64))) if t else None
-                         for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(found, pa.float64())],
-                                                 ["doc_id", "lang", "perplexity"])
+    """``doc_id``, ``lang`` and ``perplexity`` per row; null for texts without words.
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang string, perplexity double")
+    What the model knows from a document alone doesn't count for that
+    document, so that trusted documents are judged like all others.  Ids must
+    be unique.
+    """
+    counts = grams(docs, id_col, text_col).select("doc_id", GRAM("first", "second").alias("gram"), "n")
+    whole = F.max(F.when(F.col("gram") == GRAM(F.lit(None).cast("long"), F.lit(None).cast("long")), F.col("n")))
+    sums = (counts.join(model, "gram").filter("only IS NULL OR only != doc_id").groupBy("doc_id")
+            .agg(F.exp(-F.sum(F.col("n") * F.col("weight")) / whole).alias("perplexity")))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"))
+    return rows.join(sums, "doc_id", "left").select("doc_id", "lang", "perplexity")
 
 
 def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> DataFrame:
@@ -114,8 +127,8 @@ def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float
 
     ``trusted_ids`` names the trusted documents by ``doc_id``.  A document is
     kept up to ``slack`` times the given quantile of the trusted documents of
-    its language; languages without any take the quantile of all.  Null and
-    empty texts aren't kept.
+    its language; languages without any take the quantile of all.  Texts
+    without words aren't kept.
     """
     ids = trusted_ids.select("doc_id").distinct()
     scored = materialize(perplexities(docs, train(docs.join(ids, "doc_id", "left_semi"))))

@@ -197,6 +197,17 @@ def test_noise_has_a_high_perplexity(spark):
     assert all(got[i] for i in range(80)) and not got[100] and not got[101]
 
 
+def test_known_words_in_a_wrong_order_have_a_high_perplexity(spark):
+    # Made-up sentences; the last texts have the same words, shuffled.  All words begin and end alike.
+    rng = random.Random(6)
+    phrases = [" ".join(f"pre{w}ing" for w in sentence(rng, 8).split()) for _ in range(60)]
+    good = [" ".join(rng.choice(phrases) for _ in range(30)) for _ in range(80)]
+    mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good[60:]]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(good + mixed)], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["kept"] for r in judge_by_perplexity(docs, docs.filter("doc_id < 60")).collect()}
+    assert all(got[i] for i in range(80)) and not any(got[i] for i in range(80, 100))
+
+
 def test_quotations_give_the_reply_order(spark):
     # An invented exchange of mails.
     rows = [(1, 0, "Shall we meet?\nOn Monday"), (1, 1, "> Shall we meet?\nYes"), (1, 2, ">> Shall  we meet?\n> yes\nWhere?"),
