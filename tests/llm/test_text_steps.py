@@ -219,6 +219,14 @@ def test_quotations_give_the_reply_order(spark):
     assert (got[1, 2]["thread"], got[1, 2]["depth"], got[1, 2]["text"]) == (0, 2, "Where?")
 
 
+def test_recurring_and_nested_quotations(spark):
+    # An invented exchange of mails: two write "Thanks", and the mail that 4 answers is missing.
+    rows = [(1, 0, "Five boxes came\nThanks"), (1, 1, "Thanks"), (1, 2, "> Thanks\nWelcome"),
+            (1, 3, "> Five boxes came\n> Thanks\nGood"), (1, 4, "> All of them?\n>> Five boxes came\nYes")]
+    got = link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert {r["message"]: r["parent"] for r in got} == {0: None, 1: None, 2: 1, 3: 0, 4: 0}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for step in (near_duplicates, repeated_passages, judge, lambda d: encode_documents(d, vocabulary()),
