@@ -25,7 +25,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any word in a language."""
+    """Drop documents without words or in none of the languages of the corpus."""
     found = identify_languages(docs, learn_languages(docs))
     return _without(docs, found.filter(F.col("lang_pred") == UNDETERMINED))
 

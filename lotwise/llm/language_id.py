@@ -19,6 +19,9 @@ from lotwise.llm.batches import parts
 
 UNDETERMINED = "und"
 LONGEST = 5
+#: A text is in none of the languages if it has at least so many letters in
+#: strange words, and less than this share of its letters in familiar ones.
+STRANGE, FAMILIAR = 20, 0.5
 
 
 class LanguageModel:
@@ -42,49 +45,56 @@ class LanguageModel:
             size += len(table)
         self.scores = np.vstack(scores)
 
-    def _entries(self, letters: str) -> list[int]:
-        """Rows of the word or, if it is unseen, of its longest known n-grams."""
+    def _entries(self, letters: str) -> tuple[list[int], bool]:
+        """Rows of the word or, if it is unseen, of its longest known n-grams,
+        and whether it is familiar: known itself or by n-grams of full length."""
         row = self.rows.get(0, {}).get(letters)
         if row is not None:
-            return [row]
+            return [row], True
         marked = f" {letters} "
         for length in range(LONGEST, 0, -1):
             table = self.rows.get(length, {})
             known = [table[g] for i in range(len(marked) - length + 1) if (g := marked[i:i + length]) in table]
             if known:
-                return known
-        return [0]
+                return known, length == LONGEST
+        return [0], False
 
     def score_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of each word's letters, and whether it has any."""
-        found, sizes, worded = [], np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        for i, word in enumerate(words):
+        """Scores of each word's letters, and three columns: whether it has any,
+        how many, and how many if the word is familiar."""
+        found, sizes, lengths, known = [], [], [], []
+        for word in words:
             letters = word.lower()
             if not letters.isalpha():
                 letters = "".join(filter(str.isalpha, letters))
-            entries = self._entries(letters) if letters else [0]
+            entries, familiar = self._entries(letters) if letters else ([0], False)
             found += entries
-            sizes[i], worded[i] = len(entries), bool(letters)
-        sums = np.add.reduceat(self.scores[found], np.cumsum(sizes) - sizes)
-        return sums / sizes[:, None], worded
+            sizes.append(len(entries))
+            lengths.append(len(letters))
+            known.append(familiar)
+        count, letters = np.array(sizes, np.int64), np.array(lengths, np.int64)
+        sums = np.add.reduceat(self.scores[found], np.cumsum(count) - count)
+        return sums / count[:, None], np.column_stack([letters > 0, letters, letters * np.array(known, bool)])
 
     def predict(self, texts: pa.StringArray) -> tuple[list[str], np.ndarray]:
         """Language and score of each text.  The score is the mean share of the
-        language in the text's words; texts without letters are undetermined."""
+        language in the text's words.  Texts without letters and those mostly
+        of strange words are undetermined."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         numbers = words.flatten().dictionary_encode()
         scores, worded = self.score_words(numbers.dictionary.to_pylist())
-        shares = np.exp(scores) / np.exp(scores).sum(1, keepdims=True) * worded[:, None]
-        sums = np.zeros((len(texts), 2 * len(self.languages) + 1))
+        shares = np.exp(scores) / np.exp(scores).sum(1, keepdims=True) * worded[:, :1]
+        sums = np.zeros((len(texts), 2 * len(self.languages) + 3))
         rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
-        of_word = np.hstack([scores, shares, worded[:, None]])[numbers.indices.to_numpy()]
+        of_word = np.hstack([scores, shares, worded])[numbers.indices.to_numpy()]
         if len(rows):
             starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
             sums[rows[starts]] = np.add.reduceat(of_word, starts)
         best = sums[:, :len(self.languages)].argmax(1)
-        lettered = sums[:, -1] > 0
-        share = sums[np.arange(len(texts)), len(self.languages) + best] / np.maximum(sums[:, -1], 1)
-        return [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)], share * lettered
+        worded, letters, familiar = sums[:, -3:].T
+        told = (letters > 0) & ((letters - familiar < STRANGE) | (familiar >= FAMILIAR * letters))
+        share = sums[np.arange(len(texts)), len(self.languages) + best] / np.maximum(worded, 1)
+        return [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, told)], share * told
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -124,8 +134,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
                        text_col: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every row of ``docs``.
 
-    Only the text counts.  ``und`` with score 0 marks texts that are null or
-    have no letter, and all texts if there is no model.
+    Only the text counts.  ``und`` with score 0 marks texts that are null, have
+    no letter or are in a language that the model hasn't learned, and all texts
+    if there is no model.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     if model is None:

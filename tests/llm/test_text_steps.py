@@ -189,6 +189,18 @@ def test_languages_of_held_out_texts(spark):
     assert {got[i]["lang_pred"] for i in (300, 301, 302)} == {"und"}
 
 
+def test_other_languages_are_undetermined(spark):
+    # Made-up words; those of the last texts have other letters or other endings than the learned ones.
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, 30, "qu" if i % 2 else "sch"), "fr" if i % 2 else "de") for i in range(100)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    strange = ["".join(rng.choice("абвгде ") for _ in range(200)), " ".join("wykz" + w + "jz" for w in sentence(rng, 30).split()), "日本語" * 20]
+    asked = spark.createDataFrame([(i, t) for i, t, _ in rows] + list(enumerate(strange, 200)), "doc_id long, text string")
+    got = {r["doc_id"]: r["lang_pred"] for r in identify_languages(asked, learn_languages(labelled)).collect()}
+    assert all(got[i] == lang for i, _, lang in rows)
+    assert {got[i] for i in range(200, 203)} == {"und"}
+
+
 def test_noise_has_a_high_perplexity(spark):
     rng = random.Random(5)
     rows = [(i, sentence(rng, 600, "the"), "en") for i in range(80)] + [(100, "$%& XX" * 40, "en"), (101, None, None)]
