@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.llm.decontamination import find_benchmark_texts
+from lotwise.llm.divergence import source_divergence
 from lotwise.llm.language_id import identify_languages, learn_languages
 from lotwise.llm.language_model import judge_by_perplexity
+from lotwise.llm.mixing import mix_sources
 from lotwise.llm.near_duplicates import near_duplicates
 from lotwise.llm.quality_votes import judge
 from lotwise.llm.repeated_passages import repeated_passages
@@ -95,3 +97,21 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of every document by near-duplicate links."""
     return near_duplicates(_documents(spark, source_dir))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix of half again as many words as there are takes from every document.
+
+    The sources, in order of their names, weigh 5, 2 and 1 in turn; none gives
+    more than twice its words.
+    """
+    docs = _documents(spark, source_dir)
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (5, 2, 1))), (place - 1) % 3 + 1).alias("weight"))
+    mixed = mix_sources(docs, weights, F.regexp_count("text", F.lit(r"[^ \t-\r]+")), share=1.5, max_epochs=2.0)
+    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("repetitions")).alias("taken"))
+
+
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence(_documents(spark, source_dir))
