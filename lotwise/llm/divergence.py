@@ -134,11 +134,12 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200, text_c
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
     texts = docs.select(named(lang_col).alias("lang"), named(source_col).alias("source"), named(text_col).cast("binary").alias("text"))
-    counted = materialize(texts.mapInArrow(_term_counts, "lang string, source string, term binary, n long, docs long")
-                          .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    known = (counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("in_lang"))
-             .filter(F.col("docs") >= min_docs).drop("docs"))
-    kept = materialize(counted.drop("docs").join(known, ["lang", "term"]))
+    # Partitions of whole terms serve the sums of sources and of languages alike.
+    counted = (texts.mapInArrow(_term_counts, "lang string, source string, term binary, n long, docs long")
+               .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    of_term = Window.partitionBy("lang", "term")
+    kept = materialize(counted.withColumns({"in_lang": F.sum("n").over(of_term), "in_docs": F.sum("docs").over(of_term)})
+                       .filter(F.col("in_docs") >= min_docs).select("lang", "source", "term", "n", "in_lang"))
 
     # Sizes of all groups, also of those without known terms.
     sizes = kept.groupBy("lang", "source").agg(F.sum("n").alias("words"))
