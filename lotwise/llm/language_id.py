@@ -12,15 +12,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import parts
 
 UNDETERMINED = "und"
 LONGEST = 5
-#: A text is in none of the languages if it has at least so many letters in
-#: strange words, and less than this share of its letters in familiar ones.
+#: A text is foreign to the model if it has at least so many letters in strange
+#: words, and less than this share of its letters in familiar ones.
 STRANGE, FAMILIAR = 20, 0.5
 
 
@@ -76,10 +76,10 @@ class LanguageModel:
         sums = np.add.reduceat(self.scores[found], np.cumsum(count) - count)
         return sums / count[:, None], np.column_stack([letters > 0, letters, letters * np.array(known, bool)])
 
-    def predict(self, texts: pa.StringArray) -> tuple[list[str], np.ndarray]:
-        """Language and score of each text.  The score is the mean share of the
-        language in the text's words.  Texts without letters and those mostly
-        of strange words are undetermined."""
+    def predict(self, texts: pa.StringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and score of each text, and whether it is foreign to the model.
+        The score is the mean share of the language in the text's words.  Texts
+        without letters are undetermined."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         numbers = words.flatten().dictionary_encode()
         scores, worded = self.score_words(numbers.dictionary.to_pylist())
@@ -92,19 +92,19 @@ class LanguageModel:
             sums[rows[starts]] = np.add.reduceat(of_word, starts)
         best = sums[:, :len(self.languages)].argmax(1)
         worded, letters, familiar = sums[:, -3:].T
-        told = (letters > 0) & ((letters - familiar < STRANGE) | (familiar >= FAMILIAR * letters))
+        told = letters > 0
+        foreign = (letters - familiar >= STRANGE) & (familiar < FAMILIAR * letters)
         share = sums[np.arange(len(texts)), len(self.languages) + best] / np.maximum(worded, 1)
-        return [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, told)], share * told
+        return [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, told)], share * told, foreign
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    documents: int = 4000, entries: int = 20_000) -> LanguageModel | None:
+                    documents: int = 1000) -> LanguageModel | None:
     """Fit a model to labelled texts; None without any.
 
     The fit takes about ``documents`` texts of each language, chosen by a hash
-    of the text, and keeps the ``entries`` most frequent words and n-grams of
-    each length and language, so the model's size doesn't follow the data's.
-    Rows with a null text or language are left out.
+    of the text, so the model's size doesn't follow the data's.  It keeps all their
+    words and n-grams.  Rows with a null text or language are left out.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -121,34 +121,33 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     counted = (words.select("lang", "n", F.explode(grams).alias("g")).groupBy("lang", "g.length", "g.entry")
                .agg(F.sum("n").alias("n"))
                .union(words.select("lang", F.lit(0), "word", "n")))
-    first = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "entry")
-    kept = counted.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= entries).drop("rank")
     languages = sorted(sizes)
     counts: dict[int, dict[str, list[int]]] = {}
-    for lang, length, entry, n in kept.toPandas()[["lang", "length", "entry", "n"]].itertuples(index=False):
+    for lang, length, entry, n in counted.toPandas()[["lang", "length", "entry", "n"]].itertuples(index=False):
         counts.setdefault(length, {}).setdefault(entry, [0] * len(languages))[languages.index(lang)] = n
     return LanguageModel(languages, counts)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every row of ``docs``.
+    """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``is_foreign`` for every row of ``docs``.
 
-    Only the text counts.  ``und`` with score 0 marks texts that are null, have
-    no letter or are in a language that the model hasn't learned, and all texts
-    if there is no model.
+    Only the text counts.  ``und`` with score 0 marks texts that are null or have
+    no letter, and all texts if there is no model.  Others get the most likely of
+    the learned languages; ``is_foreign`` tells that the text is probably in none.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     if model is None:
-        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(False).alias("is_foreign"))
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch):
-                found, scores = shared.value.predict(part.column(1))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.string()), pa.array(scores)],
-                                                 ["doc_id", "lang_pred", "score"])
+                found, scores, foreign = shared.value.predict(part.column(1))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.string()), pa.array(scores), pa.array(foreign)],
+                                                 ["doc_id", "lang_pred", "score", "is_foreign"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, is_foreign boolean")

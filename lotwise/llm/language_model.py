@@ -115,7 +115,7 @@ def perplexities(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text
     be unique.
     """
     counts = grams(docs, id_col, text_col).select("doc_id", GRAM("first", "second").alias("gram"), "n")
-    whole = F.max(F.when(F.col("gram") == GRAM(F.lit(None).cast("long"), F.lit(None).cast("long")), F.col("n")))
+    whole = F.sum(F.when(F.col("gram") == GRAM(F.lit(None).cast("long"), F.lit(None).cast("long")), F.col("n")))
     sums = (counts.join(model, "gram").filter("only IS NULL OR only != doc_id").groupBy("doc_id")
             .agg(F.exp(-F.sum(F.col("n") * F.col("weight")) / whole).alias("perplexity")))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"))

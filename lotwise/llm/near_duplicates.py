@@ -92,7 +92,9 @@ def _rare_pairs(open_ids: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     ranked = materialize(ranked)
     x = ranked.filter(F.col("rank") <= F.col("n") - F.ceil(2 * share / (1 + share) * F.col("n")) + 1).alias("x")
     y = ranked.alias("y")
-    reach = F.least("x.known", "y.known") * (1 + share) >= share * (F.col("x.n") + F.col("y.n"))
+    # The first shingle that both have leaves room for all the others that they must share.
+    after = F.least(F.col("x.n") - F.col("x.rank"), F.col("y.n") - F.col("y.rank"), F.col("x.known") - 1, F.col("y.known") - 1)
+    reach = (after + 1) * (1 + share) >= share * (F.col("x.n") + F.col("y.n"))
     return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                    & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & (F.col("x.n") >= share * F.col("y.n")) & reach)
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())

@@ -91,7 +91,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _documents(spark, source_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = identify_languages(docs, learn_languages(docs.filter(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "is_foreign")
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

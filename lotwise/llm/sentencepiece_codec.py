@@ -28,8 +28,11 @@ from pyspark.sql import functions as F
 from lotwise.llm.batches import parts
 
 SPACE = "▁"
-#: Words and segments that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+#: Bytes of known words and segments that a worker holds before it starts anew,
+#: and roughly what each takes besides its characters and ids.
+REMEMBERED, ENTRY = 30_000_000, 220
+#: Bytes of text encoded at a time, which bounds the words that are new at once.
+PART = 2_000_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -95,6 +98,7 @@ class Codec:
         self.known_words: dict[str, bytes] = {}
         self.known_segments: dict[str, bytes] = {}
         self.disputed: set[str] = set()
+        self.held = 0
 
     @staticmethod
     def _cuts(ids: Iterable[str], pattern: str) -> re.Pattern:
@@ -155,19 +159,22 @@ class Codec:
             raw, ends = ids.tobytes(), (4 * np.cumsum(sizes)).tolist()
             own = [raw[i:j] for i, j in zip([0, *ends], ends)]
             self.known_segments.update(zip(new, own))
+            self.held += ENTRY * len(new) + len(raw) + sum(map(len, new))
             theirs = self.library.encode(["\n" + s for s in new], num_threads=1)
             if list(chain.from_iterable(t[2:] for t in theirs)) != ids.tolist() or [len(t) - 2 for t in theirs] != sizes.tolist():
                 self.disputed.update(s for s, o, t in zip(new, own, theirs) if np.array(t[2:], np.uint32).tobytes() != o)
         known = self.known_segments
         for word, segments in cut.items():
             self.known_words[word] = known[segments[0]] if len(segments) == 1 else b"".join([known[s] for s in segments])
+            self.held += ENTRY + len(word) + (len(self.known_words[word]) if len(segments) > 1 else 0)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts in a row, begin and end included, the offsets of
         each text's ids, and whether the library agrees on each text."""
-        if len(self.known_words) > REMEMBERED or len(self.known_segments) > REMEMBERED:
-            self.known_words.clear()
-            self.known_segments.clear()
+        if self.held > REMEMBERED:
+            for known in (self.known_words, self.known_segments, self.disputed):
+                known.clear()
+            self.held = 0
         words = pc.split_pattern(_glued(texts), " ")
         numbers = words.flatten().dictionary_encode()
         distinct = numbers.dictionary.to_pylist()
@@ -208,7 +215,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codecs.get(model) or _codecs.setdefault(model, Codec(model))
         for batch in batches:
-            for part in parts(batch):
+            for part in parts(batch, limit=PART):
                 ids, offsets, agreed = codec.encode(part.column(1))
                 packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(
                     (4 * offsets).astype(np.int32)), pa.py_buffer(ids)])

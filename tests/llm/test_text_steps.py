@@ -189,16 +189,17 @@ def test_languages_of_held_out_texts(spark):
     assert {got[i]["lang_pred"] for i in (300, 301, 302)} == {"und"}
 
 
-def test_other_languages_are_undetermined(spark):
+def test_other_languages_are_foreign(spark):
     # Made-up words; those of the last texts have other letters or other endings than the learned ones.
     rng = random.Random(9)
     rows = [(i, sentence(rng, 30, "qu" if i % 2 else "sch"), "fr" if i % 2 else "de") for i in range(100)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     strange = ["".join(rng.choice("абвгде ") for _ in range(200)), " ".join("wykz" + w + "jz" for w in sentence(rng, 30).split()), "日本語" * 20]
     asked = spark.createDataFrame([(i, t) for i, t, _ in rows] + list(enumerate(strange, 200)), "doc_id long, text string")
-    got = {r["doc_id"]: r["lang_pred"] for r in identify_languages(asked, learn_languages(labelled)).collect()}
-    assert all(got[i] == lang for i, _, lang in rows)
-    assert {got[i] for i in range(200, 203)} == {"und"}
+    got = {r["doc_id"]: r for r in identify_languages(asked, learn_languages(labelled)).collect()}
+    assert all(got[i]["lang_pred"] == lang and not got[i]["is_foreign"] for i, _, lang in rows)
+    # Every text with letters gets one of the learned languages.
+    assert all(got[i]["lang_pred"] in ("de", "fr") and got[i]["is_foreign"] for i in range(200, 203))
 
 
 def test_noise_has_a_high_perplexity(spark):
@@ -249,3 +250,14 @@ def test_empty_tables_give_empty_results(spark):
 
 def test_vocabulary_folder_is_a_parameter():
     assert vocabulary(os.environ["TOKENIZER_DIR"]) == vocabulary()
+
+
+def test_a_repeated_row_has_the_perplexity_of_one(spark):
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 40), "de") for i in range(60)]
+    good = spark.createDataFrame([(i,) for i in range(50)], "doc_id long")
+    once = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    twice = spark.createDataFrame([*rows, rows[55]], "doc_id long, text string, lang string")
+    alone = {r["doc_id"]: r["perplexity"] for r in judge_by_perplexity(once, good).collect()}
+    repeated = [r["perplexity"] for r in judge_by_perplexity(twice, good).collect() if r["doc_id"] == 55]
+    assert repeated == pytest.approx([alone[55]] * 2)
