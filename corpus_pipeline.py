@@ -27,12 +27,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words or in none of the languages of the corpus."""
     found = identify_languages(docs, learn_languages(docs))
-    return _without(docs, found.filter(F.col("lang_pred") == UNDETERMINED))
+    return _without(docs, found.filter((F.col("lang_pred") == UNDETERMINED) | F.col("is_foreign")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter(~F.col("kept")))
+    """Keep one document of every group of near duplicates, and one row of repeated ids."""
+    found = materialize(near_duplicates(docs))
+    repeated = materialize(found.filter("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id"))
+    single = _without(docs, found.filter(~F.col("kept")).select("doc_id").union(repeated))
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
