@@ -111,8 +111,8 @@ def perplexities(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text
     """``doc_id``, ``lang`` and ``perplexity`` per row; null for texts without words.
 
     What the model knows from a document alone doesn't count for that
-    document, so that trusted documents are judged like all others.  Ids must
-    be unique.
+    document, so that trusted documents are judged like all others.  Rows with
+    equal ids are judged as one document, so repeating a row changes nothing.
     """
     counts = grams(docs, id_col, text_col).select("doc_id", GRAM("first", "second").alias("gram"), "n")
     whole = F.sum(F.when(F.col("gram") == GRAM(F.lit(None).cast("long"), F.lit(None).cast("long")), F.col("n")))
