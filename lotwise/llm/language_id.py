@@ -27,21 +27,22 @@ STRANGE, FAMILIAR = 20, 0.5
 class LanguageModel:
     """Scores words by language from counts of words and character n-grams.
 
-    ``counts`` has, for each length of n-gram and for words (length 0), the
-    number of times that every language has each entry.  An entry's scores are
-    its log frequencies relative to the mean language.
+    ``counts`` has a row for each n-gram and word: its ``length`` (0 for words), the
+    ``entry`` and how often each language has it.  An entry's scores are its log
+    frequencies relative to the mean language.
     """
 
-    def __init__(self, languages: list[str], counts: dict[int, dict[str, list[int]]]):
+    def __init__(self, languages: list[str], counts: pa.Table):
         self.languages = languages
         self.rows: dict[int, dict[str, int]] = {}
         # Row 0 is for words of which nothing is known.
         scores, size = [np.zeros((1, len(languages)))], 1
-        for length, table in counts.items():
-            seen = np.array(list(table.values())) + 0.5
+        for length in pc.unique(counts.column("length")).to_pylist():
+            table = counts.filter(pc.equal(counts.column("length"), length))
+            seen = np.column_stack([c.to_numpy() for c in table.columns[2:]]) + 0.5
             logs = np.log(seen / seen.sum(0))
             scores.append(logs - logs.mean(1, keepdims=True))
-            self.rows[length] = dict(zip(table, range(size, size + len(table))))
+            self.rows[length] = dict(zip(table.column("entry").to_pylist(), range(size, size + len(table))))
             size += len(table)
         self.scores = np.vstack(scores)
 
@@ -99,7 +100,7 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    documents: int = 1000) -> LanguageModel | None:
+                    documents: int = 500) -> LanguageModel | None:
     """Fit a model to labelled texts; None without any.
 
     The fit takes about ``documents`` texts of each language, chosen by a hash
@@ -122,10 +123,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
                .agg(F.sum("n").alias("n"))
                .union(words.select("lang", F.lit(0), "word", "n")))
     languages = sorted(sizes)
-    counts: dict[int, dict[str, list[int]]] = {}
-    for lang, length, entry, n in counted.toPandas()[["lang", "length", "entry", "n"]].itertuples(index=False):
-        counts.setdefault(length, {}).setdefault(entry, [0] * len(languages))[languages.index(lang)] = n
-    return LanguageModel(languages, counts)
+    times = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"times{i}") for i, lang in enumerate(languages)]
+    return LanguageModel(languages, counted.groupBy("length", "entry").agg(*times).toArrow())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
