@@ -30,9 +30,9 @@ from lotwise.llm.batches import parts
 SPACE = "▁"
 #: Bytes of known words and segments that a worker holds before it starts anew,
 #: and roughly what each takes besides its characters and ids.
-REMEMBERED, ENTRY = 30_000_000, 220
+REMEMBERED, ENTRY = 60_000_000, 220
 #: Bytes of text encoded at a time, which bounds the words that are new at once.
-PART = 2_000_000
+PART = 4_000_000
 NEVER = np.iinfo(np.int64).max
 
 
