@@ -109,6 +109,12 @@ class ExpiryPolicy:
     # Margin tiers of rows without a run rate: (minimum margin, discount).
     margin_tiers: tuple = ((38.0, 15.0), (32.0, 10.0))
     fallback_discount: float = 5.0
+    # Options, all off by default.  A lot has one booking, the sum of all days:
+    sum_bookings: bool = False
+    # Lots pair only with the catalog rows of their own site:
+    match_site: bool = False
+    # A restriction of a two-digit category holds for its whole department:
+    match_department: bool = False
 
 
 @dataclass(frozen=True)

@@ -102,16 +102,18 @@ def availability_calendar(log: DataFrame, sites: DataFrame,
                        F.date_add(local_date_of_timestamp("recorded_at", "time_zone"), 1).alias("day"))
 
 
-def in_stock_run_rate(sales: DataFrame, calendar: DataFrame, lot_orgs: DataFrame,
-                      stocked: DataFrame) -> DataFrame:
+def sales_with_availability(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``daily_sales`` with every snapshot that governs the day (none: one row)."""
+    cal = calendar.select("sku", "org_id", F.col("day").alias("order_day"), "available", "recorded_at")
+    return sales.join(cal, ["sku", "org_id", "order_day"], "left")
+
+
+def in_stock_run_rate(rows: DataFrame, lot_orgs: DataFrame, stocked: DataFrame) -> DataFrame:
     """Mean daily units per (sku, org) over sales days not marked unavailable.
 
-    ``sales`` is ``daily_sales``; each sales row pairs with every snapshot of
-    its day (none: kept once), rows marked unavailable go.  ``lot_orgs`` and
-    ``stocked`` are (sku, org_id) sets the pair must belong to.
+    ``rows`` is ``sales_with_availability``; rows marked unavailable go.
+    ``lot_orgs`` and ``stocked`` are (sku, org_id) sets the pair must belong to.
     """
-    cal = calendar.select("sku", "org_id", F.col("day").alias("order_day"), "available")
-    rows = sales.join(cal, ["sku", "org_id", "order_day"], "left")
     rows = rows.filter(F.col("available").isNull() | (F.col("available") != 0))
     rows = rows.join(lot_orgs, ["sku", "org_id"], "left_semi").join(stocked, ["sku", "org_id"], "left_semi")
     return rows.groupBy("sku", "org_id").agg(F.avg(F.col("units").cast("double")).alias("run_rate"),

@@ -68,21 +68,26 @@ def sku_catalog(snapshots: DataFrame, products: DataFrame, categories: DataFrame
 
 
 def lot_positions(lots: DataFrame, sites: DataFrame, catalog: DataFrame, bookings: DataFrame,
-                  run_rate: DataFrame) -> DataFrame:
+                  run_rate: DataFrame, policy: ExpiryPolicy = ExpiryPolicy()) -> DataFrame:
     """Every shippable lot with its org, catalog rows, booking days and run rate.
 
     ``sites`` is ``active_sites``.  A lot pairs with every catalog row of its
     (sku, org) and then with every booking day; missing matches keep the
-    lot once with NULLs (booking 0).  A NULL org matches nothing.
+    lot once with NULLs (booking 0).  A NULL org matches nothing.  The policy
+    can restrict a lot to its own site's catalog rows, and sum the booking days.
     """
     org = sites.select("warehouse_id", "org_id")
     rows = lots.join(org, "warehouse_id", "left")
     cat = catalog.select(
         "sku", "org_id", F.col("site_id").alias("catalog_site_id"), "price_id", "available_qty",
         "base_price", "list_cost", "avg_cost", "site_label", "title", "title_en", "department",
-        "category", "subcategory", "status", "tier", "owner", "category_id", "price_code")
-    rows = rows.join(cat, ["sku", "org_id"], "left")
+        "category", "subcategory", "status", "tier", "owner", "category_code", "category_id", "price_code")
+    if policy.match_site:
+        cat = cat.withColumn("warehouse_id", F.col("catalog_site_id"))
+    rows = rows.join(cat, ["sku", "org_id", *(["warehouse_id"] if policy.match_site else [])], "left")
     book = bookings.select("sku", "org_id", F.col("order_day").alias("booking_day"), "booking")
+    if policy.sum_bookings:
+        book = book.groupBy("sku", "org_id").agg(F.lit(None).cast("date").alias("booking_day"), F.sum("booking").alias("booking"))
     rows = rows.join(book, ["sku", "org_id"], "left").withColumn(
         "booking", F.coalesce("booking", F.lit(0)).cast("long"))
     return rows.join(run_rate.select("sku", "org_id", "run_rate"), ["sku", "org_id"], "left")
@@ -162,12 +167,13 @@ UPLOAD_COLUMNS = [
 
 
 def expiry_review(markdowns: DataFrame, sites: DataFrame, exemptions: DataFrame,
-                  restrictions: DataFrame) -> DataFrame:
+                  restrictions: DataFrame, policy: ExpiryPolicy = ExpiryPolicy()) -> DataFrame:
     """The review report: markdown rows minus exempt SKUs and restricted
     (category, price code) pairs, with the warehouse label."""
     from lotwise.operators.clearance import without_exempt_and_restricted
 
-    out = without_exempt_and_restricted(markdowns, exemptions, restrictions, F.col("category_id"))
+    department = F.substring("category_code", 1, 2).try_cast("int") if policy.match_department else None
+    out = without_exempt_and_restricted(markdowns, exemptions, restrictions, F.col("category_id"), department)
     wh = sites.select(F.col("site_id").alias("warehouse_id"), F.col("title").alias("_wh_title"))
     out = out.join(wh, "warehouse_id", "left")
     out = out.withColumn("warehouse_label", id_label("warehouse_id", "_wh_title"))

@@ -8,11 +8,13 @@ well when one key holds a large share of the rows:
   restricted to the slice of versions the caller needs.
 * ``running_sum`` computes an ordered running total in two levels so that
   a hot group is split by its first ordering key.
+* ``as_of_join`` finds what was in force at each row's time, in slices of time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,3 +97,34 @@ def running_sum(df: DataFrame, group: Sequence[str], split: str, order: Sequence
     joined = base.join(offsets, cond, "left").select(base["*"], offsets["_offset"])
     total = F.when(any_null, F.col("_val")).otherwise(F.col("_inner") + F.col("_offset"))
     return joined.withColumn(out, total).drop("_val", "_salt", "_inner", "_offset")
+
+
+def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], at: str, since: str,
+               value: Sequence[str], slice_of: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with the ``value`` columns that were in force at time ``at``.
+
+    They come from the row of ``history`` with the same ``key`` and the greatest
+    ``since`` that is not later; there may be one per key and time.  Rows before
+    their key's history, or with a null in the key, get nulls.
+
+    Both sides are merged in order of time, so no row meets more than one row of
+    history.  ``slice_of`` cuts time into slices, which are ordered apart; each
+    starts with the last values of the slices before it, one row per key and
+    slice.  So a hot key is shared by as many tasks as it has slices.
+    """
+    key, whole = list(key), F.struct(*rows.columns)
+    has_key = reduce(Column.__and__, [F.col(k).isNotNull() for k in key])
+    asked = rows.select(*key, F.col(at).alias("_at"), whole.alias("_row"))
+    known = history.filter(has_key).select(*key, F.col(since).alias("_at"), F.struct(*value).alias("_value"))
+    both = (asked.filter(has_key).unionByName(known, allowMissingColumns=True)
+            .withColumn("_slice", slice_of(F.col("_at"))))
+    # At one time the history comes first, as it holds from then on.
+    so_far = Window.partitionBy(*key, "_slice").orderBy("_at", F.col("_row").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy(*key, "_slice").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_at"))).alias("_last"))
+               .withColumn("_before", F.last("_last", ignorenulls=True).over(earlier)).drop("_last"))
+    found = (both.withColumn("_found", F.last("_value", ignorenulls=True).over(so_far)).filter(F.col("_row").isNotNull())
+             .join(carried, [*key, "_slice"]).select("_row", F.coalesce("_found", "_before").alias("_found")))
+    keyless = asked.filter(~has_key).select("_row", F.lit(None).cast(found.schema["_found"].dataType).alias("_found"))
+    return found.union(keyless).select("_row.*", *[F.col(f"_found.{c}").alias(c) for c in value])

@@ -9,7 +9,8 @@ days and the bookings from yesterday on.
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,17 +98,21 @@ class ExpiryRun:
         p = self.policy
         return demand.daily_bookings(self.current_lines, self.clock, p.department, p.storage_type)
 
+    @cached_property
+    def sales_with_availability(self) -> DataFrame:
+        return demand.sales_with_availability(self.sales, self.calendar)
+
     @cached_property
     def run_rate(self) -> DataFrame:
         lot_orgs = (self.lots.join(self.sites.select("warehouse_id", "org_id"), "warehouse_id")
                     .select("sku", "org_id").distinct())
         stocked = self.catalog.filter(F.col("available_qty") > 0).select("sku", "org_id").distinct()
-        return demand.in_stock_run_rate(self.sales, self.calendar, lot_orgs, stocked)
+        return demand.in_stock_run_rate(self.sales_with_availability, lot_orgs, stocked)
 
     @cached_property
     def positions(self) -> DataFrame:
         """Lot positions with every column later steps report."""
-        return expiry.lot_positions(self.lots, self.sites, self.catalog, self.bookings, self.run_rate)
+        return expiry.lot_positions(self.lots, self.sites, self.catalog, self.bookings, self.run_rate, self.policy)
 
     @cached_property
     def exposure(self) -> DataFrame:
@@ -131,23 +136,24 @@ class ExpiryRun:
 
     @cached_property
     def review(self) -> DataFrame:
-        return expiry.expiry_review(self.markdowns, self.tables.sites, self.exemptions, self.restrictions)
+        return expiry.expiry_review(self.markdowns, self.tables.sites, self.exemptions, self.restrictions,
+                                    self.policy)
 
     def upload(self, review: DataFrame | None = None) -> DataFrame:
         return expiry.expiry_upload(self.review if review is None else review, self.publishing)
 
     def publish(self, root: str | None = None) -> DataFrame:
         """Write snapshots, the full report, the review table and the upload
-        CSV, then commit; return the upload rows as published."""
+        CSV, then commit; return the upload rows as published.
+
+        Each output is read back for the next one, so nothing is computed twice.
+        """
         root = root or work_root(self.spark)
         pub = RunPublisher(self.spark, root, JOB, self.clock)
-        sales_avail = self.sales.join(
-            self.calendar.select("sku", "org_id", F.col("day").alias("order_day"), "available", "recorded_at"),
-            ["sku", "org_id", "order_day"], "left")
-        pub.write_parquet(sales_avail, "sales_with_availability")
-        pub.write_parquet(self.run_rate, "run_rates")
-        report_path = pub.write_parquet(self.review, "full_report")
-        report = self.spark.read.parquet(report_path)
+        read = self.spark.read.parquet
+        self.sales_with_availability = read(pub.write_parquet(self.sales_with_availability, "sales_with_availability"))
+        self.run_rate = read(pub.write_parquet(self.run_rate, "run_rates"))
+        report = read(pub.write_parquet(self.review, "full_report"))
         pub.write_parquet(report.filter(F.col("alert") == "Y").select(*expiry.ALERT_VIEW_COLUMNS),
                           "alert_view")
         pub.write_parquet(self._review_table(report), "review_table")
@@ -275,3 +281,20 @@ def expiry_control_run(spark: SparkSession, source_dir: str, as_of=None, root: s
 def expiry_exposure_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Units at risk by org and department with subtotals and a total."""
     return expiry.expiry_exposure_summary(run_for(spark, source_dir, as_of).alerts)
+
+
+def expiry_policy_comparison(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Review rows, alerts and units to clear per org, as the rules are and with
+    each of the policy's options switched on alone."""
+    run, parts = run_for(spark, source_dir, as_of), []
+    run.run_rate = materialize(run.run_rate)
+    for setting in ("default", "sum_bookings", "match_site", "match_department"):
+        options = {} if setting == "default" else {setting: True}
+        other = ExpiryRun(spark, run.tables, run.clock, replace(run.policies, expiry=replace(run.policy, **options)))
+        # The settings differ from the lot positions on.
+        other.lots, other.catalog, other.current_lines, other.run_rate = run.lots, run.catalog, run.current_lines, run.run_rate
+        alerted = F.col("alert") == "Y"
+        parts.append(other.review.groupBy(F.lit(setting).alias("setting"), "org_id").agg(
+            F.count(F.lit(1)).alias("positions"), F.count_if(alerted).alias("alerts"),
+            F.sum(F.when(alerted, F.col("amount_to_clear")).otherwise(0)).alias("units_to_clear")))
+    return reduce(DataFrame.unionByName, parts)

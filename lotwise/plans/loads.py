@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from lotwise.config import RunClock
 from lotwise.functions import ensure_utc
-from lotwise.operators import quality
-from lotwise.session import work_root
+from lotwise.operators import inventory, quality
+from lotwise.session import materialize, work_root
 from lotwise.sources.line_table import CurrentLinesTable
 from lotwise.sources.publish import RunPublisher, committed_run, read_published
-from lotwise.sources.schemas import ORDER_LINE_COLUMNS, SOURCE_TABLES
-from lotwise.sources.tables import SourceTables, check_columns
+from lotwise.sources.schemas import ORDER_LINE_COLUMNS, SOURCE_TABLES, WAREHOUSE_MAPPING
+from lotwise.sources.tables import SourceTables, check_columns, csv_scan
 
 
 def order_lines_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -90,6 +90,35 @@ def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
                                      t.stock_snapshots, t.prices, t.promotions, t.order_lines)
 
 
+def read_warehouse_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """The warehouse mapping in a headed CSV file; fails on values that aren't
+    whole numbers and on warehouses listed twice."""
+    # Writing all columns makes Spark check every value of the file.
+    mapping = materialize(csv_scan(spark, path, WAREHOUSE_MAPPING))
+    if mapping.filter(" or ".join(f"{c} is null" for c in mapping.columns)).take(1):
+        raise ValueError(f"{path} has empty values")
+    repeated = mapping.groupBy("warehouse_id").count().filter("count > 1").first()
+    if repeated:
+        raise ValueError(f"{path} lists warehouse {repeated['warehouse_id']} {repeated['count']} times")
+    return mapping
+
+
+def warehouse_mapping_import(spark: SparkSession, source_dir: str, mapping_path: str | None = None, as_of=None,
+                             root: str | None = None) -> DataFrame:
+    """Place the clearance pool with a supplied warehouse mapping, and show which
+    warehouses it leaves out.  Without a file, the active sites are written as one."""
+    ensure_utc(spark)
+    t, clock = SourceTables(spark, source_dir), RunClock.of(as_of)
+    if mapping_path is None:
+        pub = RunPublisher(spark, root or work_root(spark), "warehouse_mapping", clock)
+        mapping_path = pub.write_csv(inventory.active_sites(t.sites).select(*WAREHOUSE_MAPPING.names), "mapping", single_file=True)
+        pub.commit()
+    mapping = read_warehouse_mapping(spark, mapping_path).withColumn("mapped", F.lit(True))
+    pool = (inventory.clearance_pool(t.lot_placements, t.products, t.sites, t.inventory_moves, clock)
+            .groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("lots"), F.sum("quantity").alias("units")))
+    return mapping.join(pool, "warehouse_id", "full").fillna(0, ["lots", "units"]).fillna(False, ["mapped"])
+
+
 def default_backfill_instants():
     import datetime as dt
 

@@ -91,3 +91,6 @@ SCHEMAS |= {
 }
 
 ORDER_LINE_COLUMNS = tuple(SCHEMAS["order_lines"].fieldNames())
+
+#: Columns of a warehouse mapping supplied as a file.
+WAREHOUSE_MAPPING = _struct(("warehouse_id", INT), ("site_id", INT), ("org_id", INT))

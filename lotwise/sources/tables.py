@@ -8,6 +8,7 @@ pushes the filters of whatever plan uses them into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lotwise.sources.schemas import SCHEMAS
 
@@ -59,10 +60,16 @@ def check_columns(spark: SparkSession, path: str, name: str) -> None:
         raise ValueError(f"table {name} does not have its declared columns: {', '.join(wrong)}")
 
 
-def csv_scan(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
-    """Read headed CSV under a declared schema (no inference)."""
-    return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
-            .option("enforceSchema", False).csv(path))
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV under declared types; a value of another type or a missing
+    column fails the read.  Columns may come in any order, and others are left out."""
+    found = spark.read.option("header", True).csv(path).columns
+    missing = [c for c in schema.names if c not in found]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    declared = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in found])
+    return (spark.read.schema(declared).option("header", True).option("mode", "FAILFAST")
+            .option("enforceSchema", False).csv(path).select(*schema.names))
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict | None = None,
