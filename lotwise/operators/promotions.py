@@ -10,6 +10,7 @@ number of slots.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ SCHEDULE_COLUMNS = [
 
 FLASH_COLUMNS = ["sales_org_id", "product_id", "date", "quantity", "quantity_upper_limit", "view_pos"]
 
+#: Types of the regional feeds, under which their files are read back.
+FEED_SCHEMAS = {
+    "special_price_feed": "sales_org_id int, product_id long, discount_percentage double, special_price double, "
+                          "max_order_quantity int, start_time string, end_time string, is_lighting_deal string, "
+                          "price_priority string, reason string, limit_quantity long, storage_type string, region string",
+    "flash_feed": "product_id long, date string, quantity int, quantity_upper_limit long, view_pos int, region string",
+}
+
 
 def _slot_array(slots, clock: RunClock):
     """Literal array of the slots that run on T, each with the orgs it
@@ -114,6 +123,30 @@ def route_regions(df: DataFrame, routes: DataFrame, org_col: str = "sales_org_id
     return out.select(*cols)
 
 
+def feed_conflicts(clearance: DataFrame, expiry: DataFrame) -> DataFrame:
+    """Products with different prices at overlapping times in one org, within or
+    between two feeds.
+
+    Offers of a product are compared with each other.  There are few: one per
+    time slot and discount step, as equal rows of a feed count once.
+    """
+    facts = ["discount_percentage", "special_price", "start_time", "end_time"]
+    offers = reduce(DataFrame.unionByName, [
+        feed.select("sales_org_id", "product_id", *facts).distinct().select(
+            "sales_org_id", "product_id", F.struct(F.lit(name).alias("feed"), *facts).alias("offer"))
+        for name, feed in (("clearance", clearance), ("expiry", expiry))])
+    a, b = F.col("a"), F.col("b")
+    pairs = (offers.withColumnRenamed("offer", "a").join(offers.withColumnRenamed("offer", "b"), ["sales_org_id", "product_id"])
+             .filter((a < b) & (a["start_time"] < b["end_time"]) & (b["start_time"] < a["end_time"])
+                     & ~(a["discount_percentage"].eqNullSafe(b["discount_percentage"]) & a["special_price"].eqNullSafe(b["special_price"]))))
+    feeds = F.concat_ws(" ", a["feed"], b["feed"])
+    return pairs.groupBy("sales_org_id", "product_id").agg(
+        F.count_if(feeds == "clearance clearance").alias("within_clearance"), F.count_if(feeds == "expiry expiry").alias("within_expiry"),
+        F.count_if(feeds == "clearance expiry").alias("between_feeds"),
+        F.min(F.least(a["discount_percentage"], b["discount_percentage"])).alias("lowest_discount"),
+        F.max(F.greatest(a["discount_percentage"], b["discount_percentage"])).alias("highest_discount"))
+
+
 def promotion_activity_daily(promotions: DataFrame, prices: DataFrame, clock: RunClock,
                              days: int = 14) -> DataFrame:
     """Active promotions, promoted SKUs and mean discount per org and UTC day.

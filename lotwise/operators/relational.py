@@ -49,6 +49,14 @@ def current_lines(lines: DataFrame, keep: Column | None = None,
             .distinct())
 
 
+def line_versions(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every version of each order line with the time ``until`` which it was the
+    newest (null: it still is).  It was so from its ``updated_at`` on."""
+    following = Window.partitionBy("line_id").orderBy("updated_at")
+    cols = ["line_id", "updated_at", *[c for c in columns if c not in ("line_id", "updated_at")]]
+    return lines.select(*cols).dropDuplicates(["line_id", "updated_at"]).withColumn("until", F.lead("updated_at").over(following))
+
+
 def latest_per_group(df: DataFrame, key: Sequence[str], order: Sequence[str],
                      value: Sequence[str]) -> DataFrame:
     """Per ``key``, the ``value`` columns of the row with the greatest

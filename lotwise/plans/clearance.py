@@ -23,7 +23,7 @@ from lotwise.operators import clearance as ops
 from lotwise.operators import demand, inventory, pricing, promotions
 from lotwise.operators.relational import current_lines
 from lotwise.session import materialize, work_root
-from lotwise.sources.publish import RunPublisher
+from lotwise.sources.publish import RunPublisher, read_published
 from lotwise.sources.tables import SourceTables
 
 JOB = "clearance"
@@ -284,6 +284,12 @@ def regional_promotion_feeds(spark: SparkSession, source_dir: str, as_of=None,
     return run_for(spark, source_dir, as_of).publish(root, feeds=True)
 
 
+def read_regional_feed(spark: SparkSession, root: str, name: str, as_of=None) -> DataFrame | None:
+    """The published ``special_price_feed`` or ``flash_feed`` of all regions; no
+    rows if the run had none, None if there was no run."""
+    return read_published(spark, root, JOB, name, as_of, fmt="csv", schema=promotions.FEED_SCHEMAS[name])
+
+
 def clearance_run(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """The clearance job end to end; returns the routed special-price rows."""
     return run_for(spark, source_dir, as_of).publish(root, feeds=True)

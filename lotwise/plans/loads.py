@@ -9,14 +9,18 @@ without deleting anything and a stopped run is never visible.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.config import RunClock
-from lotwise.functions import ensure_utc
+from lotwise.functions import date_lit, ensure_utc
 from lotwise.operators import inventory, quality
+from lotwise.operators.relational import line_versions
+from lotwise.plans.clearance import ORDER_COLUMNS, ClearanceRun
 from lotwise.session import materialize, work_root
 from lotwise.sources.line_table import CurrentLinesTable
 from lotwise.sources.publish import RunPublisher, committed_run, read_published
@@ -120,11 +124,17 @@ def warehouse_mapping_import(spark: SparkSession, source_dir: str, mapping_path:
 
 
 def default_backfill_instants():
-    import datetime as dt
-
     return [dt.datetime(2022, 7, d, 15, 0, 0, tzinfo=dt.timezone.utc) for d in range(21, 28)]
 
 
+def _order_versions(tables: SourceTables, clocks: list[RunClock]) -> DataFrame:
+    """Versions of the paid lines that matter to clearance runs at any of ``clocks``."""
+    first = min(clocks, key=lambda c: c.now)
+    versions = line_versions(tables.order_lines, ORDER_COLUMNS)
+    recent = (F.col("order_day") >= date_lit(first.day(-4))) | (F.col("delivery_day") >= date_lit(first.day(-1)))
+    return materialize(versions.filter((F.col("payment_mode") == "F") & recent))
+
+
 def markdown_backfill(spark: SparkSession, source_dir: str, instants=None, root: str | None = None,
                       recompute=()) -> DataFrame:
     """Recompute the routed clearance feeds for past run instants.
@@ -135,24 +145,49 @@ def markdown_backfill(spark: SparkSession, source_dir: str, instants=None, root:
     run again and replace their partition.  Every source folder has outputs of
     its own, so backfills of two folders never mix.
     """
-    from lotwise.plans.clearance import ClearanceRun
-
     ensure_utc(spark)
     root = feed_root(spark, source_dir, root)
     tables = SourceTables(spark, source_dir)
     clocks = [RunClock.of(i) for i in (instants or default_backfill_instants())]
     redo = {RunClock.of(i).stamp for i in recompute}
     job = "markdown_backfill"
-    for clock in clocks:
-        if clock.stamp not in redo and committed_run(spark, root, job, clock) is not None:
-            continue
-        rows = ClearanceRun(spark, tables, clock).regional_schedule()
+    todo = [c for c in clocks if c.stamp in redo or committed_run(spark, root, job, c) is None]
+    lines = _order_versions(tables, todo).filter("until IS NULL") if todo else None
+    for clock in todo:
+        run = ClearanceRun(spark, tables, clock)
+        run.current_lines = lines
+        rows = run.regional_schedule()
         rows = rows.select(F.timestamp_seconds(F.lit(clock.instant.timestamp())).alias("as_of"), *rows.columns)
         pub = RunPublisher(spark, root, job, clock)
         pub.write_parquet(rows, "feeds")
         pub.commit()
-    parts = [read_published(spark, root, job, "feeds", clock) for clock in clocks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [read_published(spark, root, job, "feeds", clock) for clock in clocks])
+
+
+def backfill_as_known(spark: SparkSession, source_dir: str, instants=None, root: str | None = None) -> DataFrame:
+    """Past clearance runs from only the order data known at their instant
+    (``known``), beside those of a backfill that also sees later orders (``all``).
+
+    Every version of an order line holds for an interval of time, so one table of
+    versions serves all instants.  Each instant's recommendations as known then
+    are published.  Orders and corrections that came later don't change them.
+    """
+    ensure_utc(spark)
+    root = feed_root(spark, source_dir, root)
+    tables = SourceTables(spark, source_dir)
+    clocks = [RunClock.of(i) for i in (instants or default_backfill_instants())]
+    versions, parts = _order_versions(tables, clocks), []
+    for clock in clocks:
+        now = F.timestamp_seconds(F.lit(clock.instant.timestamp()))
+        known = versions.filter((F.col("updated_at") < now) & (F.col("until").isNull() | (F.col("until") >= now)))
+        shared = ClearanceRun(spark, tables, clock)
+        pub = RunPublisher(spark, root, "backfill_as_known", clock)
+        for basis, lines in (("all", versions.filter("until IS NULL")), ("known", known)):
+            run = ClearanceRun(spark, tables, clock)
+            run.pool, run.current_lines = shared.pool, lines
+            review = spark.read.parquet(pub.write_parquet(run.review, f"recommendations_{basis}"))
+            parts.append(review.groupBy(now.alias("as_of"), F.lit(basis).alias("basis"), "org_id").agg(
+                F.count(F.lit(1)).alias("recommendations"), F.avg("discount").alias("mean_discount"),
+                F.sum("qty_to_clear").alias("units_to_clear")))
+        pub.commit()
+    return reduce(DataFrame.unionByName, parts)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lotwise.config import RunClock
 from lotwise.functions import date_lit, ensure_utc
-from lotwise.operators import demand, inventory, lots
+from lotwise.operators import demand, inventory, lots, promotions
 from lotwise.operators.relational import current_lines
 from lotwise.plans.clearance import ClearanceRun
+from lotwise.plans.expiry import ExpiryRun
 from lotwise.session import materialize
 from lotwise.sources.tables import SourceTables
 
@@ -41,3 +42,10 @@ def markdown_budget_plan(spark: SparkSession, source_dir: str, as_of=None, lift:
     rated = materialize(rows.join(rates, ["sku", "org_id"], "left").withColumn("run_rate", F.coalesce("run_rate", F.lit(0.0))))
     return lots.plan_markdowns(rated, lift, budget).select(
         *lots.LOT, *facts, "run_rate", "discount", "expected_units", "markdown_cost")
+
+
+def promotion_feed_conflicts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Products that the clearance and expiry feeds give different prices at
+    overlapping times in one org, to be settled before the upload."""
+    clearance, expiry = ClearanceRun(spark, source_dir, as_of), ExpiryRun(spark, source_dir, as_of)
+    return promotions.feed_conflicts(materialize(clearance.regional_schedule()), materialize(expiry.upload()))

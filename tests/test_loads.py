@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,44 @@ def test_backfills_of_two_folders_do_not_mix(spark):
         out = loads.markdown_backfill(spark, folder, [instant], root=root)
         single = clearance.ClearanceRun(spark, folder, RunClock.of(instant)).regional_schedule()
         assert rows_of(out, single.columns) == rows_of(single)
+
+
+def test_past_runs_ignore_later_versions(spark):
+    """A run as known at an instant equals a run over a feed cut off there."""
+    folder = scale_dir("sf0.01")
+    instants = [dt.datetime(2022, 7, d, 15, 0, 0, tzinfo=dt.timezone.utc) for d in (22, 26)]
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in loads.backfill_as_known(spark, folder, instants, tempfile.mkdtemp(prefix="lotwise-known-")).collect()}
+    tables, expected = SourceTables(spark, folder), {}
+    for instant in instants:
+        cut = tables.order_lines.filter(F.col("updated_at") < F.lit(instant))
+        for basis, given in (("all", tables), ("known", SourceTables(spark, folder, overrides={"order_lines": cut}))):
+            rows = clearance.ClearanceRun(spark, given, instant).review.select("org_id", "discount", "qty_to_clear").collect()
+            for org in {r["org_id"] for r in rows}:
+                own = [r for r in rows if r["org_id"] == org]
+                expected[instant.replace(tzinfo=None), basis, org] = (
+                    len(own), pytest.approx(sum(r["discount"] for r in own) / len(own)), sum(r["qty_to_clear"] for r in own))
+    assert found == expected
+    assert {k[2]: v for k, v in found.items() if k[1] == "all"} != {k[2]: v for k, v in found.items() if k[1] == "known"}
+
+
+def mapping_file(folder, text):
+    path = f"{folder}/mapping.csv"
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(text)
+    return path
+
+
+def test_a_supplied_mapping_places_the_pool(spark, out_dir):
+    folder = scale_dir("sf0.01")
+    pool = Counter(r["warehouse_id"] for r in clearance.clearance_pool(spark, folder).collect())
+    some = sorted(pool)[:2]
+    path = mapping_file(out_dir, "note,org_id,warehouse_id,site_id\n" + "".join(f"x,7,{w},{w + 1}\n" for w in [*some, 900]))
+    rows = {r["warehouse_id"]: (r["site_id"], r["org_id"], r["mapped"], r["lots"]) for r in loads.warehouse_mapping_import(spark, folder, path).collect()}
+    assert rows == {w: (w + 1, 7, True, n) if w in some else (None, None, False, n) for w, n in pool.items()} | {900: (901, 7, True, 0)}
+
+
+@pytest.mark.parametrize("text", ["warehouse_id,site_id,org_id\n1,1,1\n1,2,2\n", "warehouse_id,site_id,org_id\n1,1.5,1\n",
+                                  "warehouse_id,site_id,org_id\n1,1,north\n", "warehouse_id,site_id,org_id\n1,,1\n", "warehouse_id,site_id\n1,1\n"])
+def test_faulty_mappings_fail(spark, out_dir, text):
+    with pytest.raises(Exception):
+        loads.read_warehouse_mapping(spark, mapping_file(out_dir, text)).collect()

@@ -4,7 +4,9 @@ routing, and the regional CSV feeds read back from a committed run."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
+import random
 import tempfile
 
 import pytest
@@ -127,3 +129,29 @@ def test_regional_feeds_read_back_from_the_committed_run(spark):
     routes = {1: [1], 2: [2], 4: [4], 10: [10], 7: [7, 12], 15: [15], 23: [23]}
     expected_flash = sum(len(routes.get(r["org_id"], [])) for r in review.collect())
     assert flash.count() == expected_flash
+
+
+def test_empty_feeds_read_back_as_empty_tables(spark, out_dir):
+    run = clearance.ClearanceRun(spark, scale_dir("sf0.001"), "2019-01-01 15:00:00")
+    assert run.publish(out_dir).count() == 0
+    for name in ("special_price_feed", "flash_feed"):
+        feed = clearance.read_regional_feed(spark, out_dir, name, run.clock)
+        assert feed.count() == 0 and "region" in feed.columns
+    assert clearance.read_regional_feed(spark, out_dir, "flash_feed", "2020-01-01") is None
+
+
+def test_feed_conflicts_equal_a_comparison_of_all_offers(spark):
+    rng = random.Random(2)
+    times = ["2022-07-28 00:00:00", "2022-07-28 06:00:00", "2022-07-28 12:00:00", "2022-07-29 00:00:00"]
+    rows = [[(rng.choice([1, 2, None]), rng.randint(1, 4), rng.choice([5.0, 10.0]), rng.choice([1.0, 2.0, None]), *sorted(rng.sample(times, 2)))
+             for _ in range(n)] for n in (60, 20)]
+    schema = "sales_org_id int, product_id long, discount_percentage double, special_price double, start_time string, end_time string"
+    found = promotions.feed_conflicts(*[spark.createDataFrame(r, schema) for r in rows]).collect()
+    offers = [(feed, *r) for feed, part in enumerate(rows) for r in set(part)]
+    expected = {}
+    for a, b in itertools.combinations(offers, 2):
+        if a[1] is not None and a[1:3] == b[1:3] and a[3:5] != b[3:5] and a[5] < b[6] and b[5] < a[6]:
+            counts = expected.setdefault(a[1:3], [0, 0, 0, 99.0, 0.0])
+            counts[2 if a[0] != b[0] else a[0]] += 1
+            counts[3:] = min(counts[3], a[3], b[3]), max(counts[4], a[3], b[3])
+    assert {tuple(r)[:2]: list(r)[2:] for r in found} == expected
