@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.config import RunClock
 from lotwise.functions import date_lit, utc_date_of_epoch
 from lotwise.operators.demand import units_by_day
-from lotwise.operators.relational import as_of_join
+from lotwise.operators.relational import as_of_join, running_sum
 
 PAIR = ["sku", "org_id"]
 
@@ -109,6 +109,47 @@ def lost_sales(calendar: DataFrame, lines: DataFrame, clock: RunClock) -> DataFr
     return sums.filter("days_out > 0").withColumn("lost_units", F.when(missing < 0, 0.0).otherwise(missing))
 
 
+def shelf_outages(log: DataFrame) -> DataFrame:
+    """Each outage of a SKU in an org: ``out_at``, and ``back_at`` when it was next in stock.
+
+    Snapshots of one instant say out of stock only if all do.  Windows hold one
+    row per recorded instant, however many snapshots there are.
+    """
+    instants = (log.filter("available IS NOT NULL").groupBy(*PAIR, "recorded_at")
+                .agg((F.count_if(F.col("available") != 0) == 0).alias("out")))
+    by_time = Window.partitionBy(*PAIR).orderBy("recorded_at")
+    from_last = Window.partitionBy(*PAIR).orderBy(F.desc("recorded_at"))
+    return (instants.withColumn("was_out", F.coalesce(F.lag("out").over(by_time), F.lit(False)))
+            .withColumn("back_at", F.min(F.when(~F.col("out"), F.col("recorded_at"))).over(from_last))
+            .filter("out AND NOT was_out").select(*PAIR, F.col("recorded_at").alias("out_at"), "back_at"))
+
+
+def outage_losses(outages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Units sold in the day before each outage and during it, and those it cost.
+
+    The units sold in a stretch of time are the difference of two running totals,
+    which as-of joins look up.  So the lines of a stretch are never gathered.
+    """
+    sold = (lines.filter("org_id IS NOT NULL").groupBy(*PAIR, "placed_at").agg(F.sum("quantity").alias("units"))
+            .withColumn("order_day", F.to_date("placed_at")))
+    totals = running_sum(sold, PAIR, "order_day", ["placed_at"], "units", "total").select(*PAIR, "placed_at", "total")
+    ends = {"day_before": F.col("out_at") - F.expr("INTERVAL 24 HOURS"), "out": F.col("out_at"),
+            "back": F.coalesce("back_at", F.lit("9999-01-01").cast("timestamp"))}
+    # Sales count until just before each end.
+    asked = outages.select("*", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("end"), (at - F.expr("INTERVAL 1 MICROSECOND")).alias("at")) for name, at in ends.items()])).alias("e"))
+    found = as_of_join(asked.select(*PAIR, "out_at", "back_at", "e.end", "e.at"), totals, PAIR, "at", "placed_at", ["total"], F.to_date)
+
+    def until(name: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("end") == name, F.col("total"))), F.lit(0))
+
+    sums = found.groupBy(*PAIR, "out_at", "back_at").agg(
+        (until("out") - until("day_before")).alias("units_before"), (until("back") - until("out")).alias("units_during"))
+    hours = (F.unix_micros("back_at") - F.unix_micros("out_at")) / 3.6e9
+    lost = F.col("units_before") * hours / 24 - F.col("units_during")
+    return sums.withColumn("lost_units", F.when(lost < 0, 0.0).otherwise(lost))
+
+
 def run_rate_backtest(lines: DataFrame, cutoffs: Sequence[dt.date], weight: float = 0.1) -> DataFrame:
     """Error of three run rates in the week after each cutoff, for slow sellers and others.
 

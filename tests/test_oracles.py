@@ -9,10 +9,11 @@ import pytest
 
 from lotwise.plans import analytics, audits, clearance, expiry, loads, outcomes
 from lotwise.streaming import order_lines as streams
+from lotwise.streaming import outages
 from tests.conftest import scale_dir
 from tests.frames import assert_same_rows, duck_connection, rows_of_duck, rows_of_spark
 
-MODULES = (clearance, expiry, analytics, audits, loads, outcomes, streams)
+MODULES = (clearance, expiry, analytics, audits, loads, outcomes, streams, outages)
 SQL_DIR = resources.files("lotwise.plans") / "sql"
 NAMES = sorted(p.name[:-4] for p in SQL_DIR.iterdir() if p.name.endswith(".sql"))
 

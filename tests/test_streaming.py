@@ -11,10 +11,12 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.sources.line_table import CurrentLinesTable
 from lotwise.sources.schemas import SCHEMAS
 from lotwise.streaming import order_lines as streams
+from lotwise.streaming import outages
 from tests.conftest import scale_dir
 
 
@@ -117,3 +119,26 @@ def test_merge_rewrites_only_the_parts_it_touches(spark):
     now = set(table.read().inputFiles())
     assert len(files - now) == len(now - files) == 1 and len(files & now) == len(files) - 1
     assert table.read().count() == 40
+
+
+def test_late_snapshots_and_lines_change_earlier_outages(spark):
+    """Made-up snapshots and lines: the outage ends sooner, and sold more before it, once all rows are in."""
+    source, root = tempfile.mkdtemp(prefix="lotwise-src-"), tempfile.mkdtemp(prefix="lotwise-stream-")
+
+    def at(day, hour):
+        return dt.datetime(2022, 7, day, hour, tzinfo=dt.timezone.utc)
+
+    def snapshots(name, *rows):
+        spark.createDataFrame([(5, 1, at(21, h), a) for h, a in rows], SCHEMAS["availability_log"]).coalesce(1).write.parquet(f"{source}/availability_log-{name}.parquet")
+
+    def found():
+        return [(r["out_at"].hour, r["back_at"] and r["back_at"].hour, r["units_before"], r["units_during"], r["lost_units"])
+                for r in outages.outage_losses_stream(spark, source, root).collect()]
+
+    snapshots(1, (2, 0), (20, 1))
+    line(spark, 1, 8, 4).withColumn("org_id", F.lit(1)).write.parquet(f"{source}/order_lines-1.parquet")
+    assert found() == [(2, 20, 8, 0, 6.0)]
+    assert found() == [(2, 20, 8, 0, 6.0)]
+    snapshots(2, (14, 1), (14, 0), (8, None), (5, 0))
+    line(spark, 1, 16, 5).withColumn("org_id", F.lit(1)).write.parquet(f"{source}/order_lines-2.parquet")
+    assert found() == [(2, 14, 16, 0, 8.0)]
