@@ -5,6 +5,10 @@ shares m + 1 - q(k + 1) of its q-grams with the original, all near one
 diagonal.  Shared q-grams are counted in overlapping bands of diagonals, bands
 that meet the bound are aligned within their width, and only passages within
 the edit budget are reported.
+
+Q-grams that recur within a benchmark text, as in a row of dashes, are taken as
+shared by every band, so their hits needn't be counted.  A text of little else
+is aligned wherever any of its q-grams occur.
 """
 
 from __future__ import annotations
@@ -19,11 +23,14 @@ from pyspark.sql import functions as F
 from lotwise.llm.batches import parts
 from lotwise.llm.shingles import mix
 
-Q = 12
-#: Edits allowed as a share of the benchmark text's length; below 1/Q.
+#: Edits allowed as a share of the benchmark text's length.
 EDITS = 0.05
-#: Characters of benchmark text searched for at a time.
-BLOCK = 20_000_000
+#: With one edit in 20 characters, a text of any length keeps one of its 10-grams.
+Q = 10
+#: A q-gram that a benchmark text has more often isn't counted.
+FEW = 4
+#: Characters of benchmark text searched for at a time, and diagonals aligned at a time.
+BLOCK, WIDE = 2_000_000, 20_000
 #: Size of the table that tells most q-grams apart from those of the benchmark.
 BITS = 22
 
@@ -50,23 +57,28 @@ def grams(text: str) -> np.ndarray:
     return mix(_windows(points, Q)) if len(points) >= Q else np.empty(0, np.uint64)
 
 
-def banded_distance(pattern: str, text: str, width: int) -> tuple[int, int]:
+def points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def banded_distance(pattern: np.ndarray, text: np.ndarray, first: int, last: int) -> tuple[int, int]:
     """Fewest edits that turn ``pattern`` into a stretch of ``text``, and where it ends.
 
-    The stretch may start and end anywhere; only alignments within ``width``
-    characters of the main diagonal of ``text`` count.
+    Only alignments on the diagonals ``first`` to ``last`` count; diagonal d holds
+    the places i of the pattern and i + d of the text.
     """
-    t = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    p = np.frombuffer(pattern.encode("utf-32-le"), np.uint32)
-    far, offsets = len(p) + len(t) + 1, np.arange(2 * width + 1)
-    row = np.zeros(2 * width + 1, np.int64)
-    padded = np.concatenate([np.full(width + 1, 0xFFFFFFFF, np.uint32), t, np.full(len(p) + 2 * width + 2, 0xFFFFFFFF, np.uint32)])
-    for i, c in enumerate(p, 1):
-        # Cell d of row i stands for i characters of the pattern and i + d - width of the text.
-        step = np.minimum(row + (padded[i + offsets] != c), np.append(row[1:], far) + 1)
+    offsets = np.arange(last - first + 1)
+    far, row = len(pattern) + len(text) + 1, np.zeros(len(offsets), np.int64)
+    # Characters from the one before the first diagonal on; there are none outside the text.
+    around = np.full(len(pattern) + len(offsets) + 1, 0xFFFFFFFF, np.uint32)
+    begin, end = max(first - 1, 0), min(first - 1 + len(around), len(text))
+    if begin < end:
+        around[begin - first + 1:end - first + 1] = text[begin:end]
+    for i, c in enumerate(pattern, 1):
+        step = np.minimum(row + (around[i:i + len(offsets)] != c), np.append(row[1:], far) + 1)
         row = np.minimum.accumulate(step - offsets) + offsets
-    ends = len(p) + offsets - width
-    row = np.where((ends >= 0) & (ends <= len(t)), row, far)
+    ends = len(pattern) + first + offsets
+    row = np.where((ends >= 0) & (ends <= len(text)), row, far)
     best = int(row.argmin())
     return int(row[best]), int(ends[best])
 
@@ -75,45 +87,78 @@ class Benchmark:
     """Benchmark texts with an index of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, plain(t)) for i, t in items]
-        hashed = [grams(t) for _, t in self.items]
+        texts = [plain(t) for _, t in items]
+        self.ids, self.patterns = [i for i, _ in items], [points(t) for t in texts]
+        hashed = [grams(t) for t in texts]
         owner = np.repeat(np.arange(len(hashed)), [len(h) for h in hashed])
         place = np.concatenate([np.arange(len(h)) for h in hashed]) if hashed else np.empty(0, np.int64)
         values = np.concatenate(hashed) if hashed else np.empty(0, np.uint64)
-        order = np.argsort(values, kind="stable")
-        self.values, self.owner, self.place = values[order], owner[order], place[order]
-        self.seen = np.zeros(1 << BITS, bool)
-        self.seen[self.values >> np.uint64(64 - BITS)] = True
-        sizes = np.array([len(t) for _, t in self.items], np.int64)
+        order = np.lexsort((place, owner, values))
+        values, owner, place = values[order], owner[order], place[order]
+        sizes = np.array([len(p) for p in self.patterns], np.int64)
         self.edits = (sizes * EDITS).astype(np.int64)
-        self.least = np.maximum(sizes + 1 - Q * (self.edits + 1), 1)
+
+        # One entry for each q-gram of a text, with its first and last place.
+        starts = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1]))[:len(values)])
+        times = np.diff(np.append(starts, len(values)))
+        uncounted = np.bincount(owner[starts], np.where(times > FEW, times, 0), len(items)).astype(np.int64)
+        self.least = sizes + 1 - Q * (self.edits + 1) - uncounted
+        counted = np.repeat(times <= FEW, times) & (self.least[owner] > 0)
+        loose = self.least[owner[starts]] <= 0
+        ends = starts + times - 1
+        #: Value, text, first and last place of single q-grams, and of all those of texts with few others.
+        self.single = values[counted], owner[counted], place[counted], place[counted]
+        self.wide = tuple(x[loose] for x in (values[starts], owner[starts], place[starts], place[ends]))
+        self.seen = np.zeros(1 << BITS, bool)
+        self.seen[values >> np.uint64(64 - BITS)] = True
+
+    @staticmethod
+    def _hits(index: tuple[np.ndarray, ...], hashed: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Text and lowest and highest diagonal of each q-gram shared with the index."""
+        values, owner, first, last = index
+        low, high = (np.searchsorted(values, hashed[at], side) for side in ("left", "right"))
+        times = high - low
+        hits = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return owner[hits], np.repeat(at, times) - last[hits], np.repeat(at, times) - first[hits]
+
+    def _stretches(self, hashed: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text and diagonals from and to which it may occur, without overlaps."""
+        at = np.flatnonzero(self.seen[hashed >> np.uint64(64 - BITS)])
+        owner, diagonal, _ = self._hits(self.single, hashed, at)
+        # Bands of 2k + 2 diagonals that start every k + 1: any k + 1 diagonals lie in one whole band.
+        step = self.edits[owner] + 1
+        lower = diagonal // step
+        bands, counts = np.unique(np.concatenate([np.stack([owner, lower], 1), np.stack([owner, lower - 1], 1)]), axis=0, return_counts=True)
+        item, band = bands[counts >= self.least[bands[:, 0]]].T
+        step = self.edits[item] + 1
+        wide = self._hits(self.wide, hashed, at)
+        item, low, high = (np.concatenate(x) for x in zip((item, band * step, (band + 2) * step - 1), wide))
+        order = np.lexsort((low, item))
+        item, low, high = item[order], low[order] - self.edits[item[order]], high[order] + self.edits[item[order]]
+        for own in np.split(np.arange(len(item)), np.flatnonzero(np.diff(item)) + 1):
+            if len(own):
+                top = np.maximum.accumulate(high[own])
+                new = np.flatnonzero(np.append(True, low[own][1:] > top[:-1] + 1))
+                yield from zip(item[own][new].tolist(), low[own][new].tolist(), top[np.append(new[1:], len(own)) - 1].tolist())
 
     def find(self, text: str | None) -> Iterator[tuple[int, int, int]]:
         """(item, end in the plain text, edits) of each benchmark text found."""
         text = plain(text)
         hashed = grams(text)
-        at = np.flatnonzero(self.seen[hashed >> np.uint64(64 - BITS)])
-        first, last = (np.searchsorted(self.values, hashed[at], side) for side in ("left", "right"))
-        times = last - first
-        if not times.sum():
+        if not self.seen[hashed >> np.uint64(64 - BITS)].any():
             return
-        hits = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        owner, diagonal = self.owner[hits], np.repeat(at, times) - self.place[hits]
-        # Bands of 2k + 2 diagonals that start every k + 1: any k + 1 diagonals lie in one whole band.
-        step = self.edits[owner] + 1
-        lower = diagonal // step
-        both = np.concatenate([np.stack([owner, lower], 1), np.stack([owner, lower - 1], 1)])
-        bands, counts = np.unique(both, axis=0, return_counts=True)
-        best: dict[int, tuple[int, int]] = {}
-        for item, band in bands[counts >= self.least[bands[:, 0]]]:
-            pattern, k = self.items[item][1], int(self.edits[item])
-            start = int(band) * (k + 1)
-            begin = max(start - k, 0)
-            edits, end = banded_distance(pattern, text[begin:start + len(pattern) + 3 * k + 2], 3 * k + 2)
-            if edits <= k:
-                best[item] = min(best.get(item, (edits, begin + end)), (edits, begin + end))
+        characters, best = points(text), {}
+        for item, low, high in self._stretches(hashed):
+            k = int(self.edits[item])
+            for first in range(low, high + 1, WIDE):
+                if best.get(item, (1,))[0] == 0:
+                    break
+                # Alignments may drift by k diagonals beyond the cut.
+                found = banded_distance(self.patterns[item], characters, first - k, min(first + WIDE - 1, high) + k)
+                if found[0] <= k:
+                    best[item] = min(best.get(item, found), found)
         for item, (edits, end) in best.items():
-            yield self.items[item][0], end, edits
+            yield self.ids[item], end, edits
 
 
 def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -126,16 +171,18 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     do benchmark texts of fewer than ``Q`` characters.
 
     Benchmark texts are sent to the tasks in blocks of bounded size; a larger
-    benchmark takes further passes over the documents.
+    benchmark takes further passes over the documents.  Equal ones are searched
+    for once.  Rows with equal document ids are searched one by one.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna(subset=["text"])
+    different = items.groupBy("text").agg(F.min("item").alias("item"))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kinds = rows.schema["doc_id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    total = different.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK + 1
 
     def search(block: int) -> DataFrame:
-        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        own = different.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item", "text").collect()
         index = docs.sparkSession.sparkContext.broadcast(Benchmark([tuple(r) for r in own]))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,4 +201,6 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     found = search(0)
     for block in range(1, blocks):
         found = found.union(search(block))
-    return found
+    same = items.join(different.withColumnRenamed("item", "first"), "text").select("first", "item")
+    return (found.join(same, found["item_id"] == same["first"])
+            .select("doc_id", F.col("item").alias("item_id"), "end", "edits"))
