@@ -26,25 +26,31 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+"))
 
 
-def running_totals(numbers: Column, block: int = 256) -> Column:
-    """For each element of an integer array, the sum of the elements before it.
+def running(numbers: Column, first: int, join: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """For each element of an integer array, those before it joined into one
+    number, starting with ``first``.
 
-    Totals are built block by block, so that an array with very many elements
+    Results are built block by block, so that an array with very many elements
     isn't copied once per element.
     """
-    def total(part: Column) -> Column:
-        return F.aggregate(part, F.lit(0), lambda a, x: a + x)
+    def whole(part: Column) -> Column:
+        return F.aggregate(part, F.lit(first), join)
 
-    def within(part: Column, first: Column) -> Column:
-        grown = F.aggregate(part, F.struct(first.alias("sum"), F.array().cast("array<int>").alias("before")),
-                            lambda a, x: F.struct((a["sum"] + x).alias("sum"),
-                                                  F.array_append(a["before"], a["sum"]).alias("before")))
+    def within(part: Column, start: Column) -> Column:
+        grown = F.aggregate(part, F.struct(start.alias("now"), F.array().cast("array<int>").alias("before")),
+                            lambda a, x: F.struct(join(a["now"], x).alias("now"),
+                                                  F.array_append(a["before"], a["now"]).alias("before")))
         return grown["before"]
 
     def blocks(n: Column) -> Column:
         parts = F.transform(F.sequence(F.lit(0), F.greatest(F.size(n) - 1, F.lit(0)), F.lit(block)),
                             lambda i: F.slice(n, i + 1, block))
-        return let(parts, lambda p: let(F.transform(p, total), lambda sums: F.flatten(F.transform(
-            p, lambda part, k: within(part, total(F.slice(sums, 1, k)))))))
+        return let(parts, lambda p: let(F.transform(p, whole), lambda of_part: F.flatten(F.transform(
+            p, lambda part, k: within(part, whole(F.slice(of_part, 1, k)))))))
 
     return let(numbers, blocks)
+
+
+def running_totals(numbers: Column) -> Column:
+    """For each element of an integer array, the sum of the elements before it."""
+    return running(numbers, 0, lambda a, x: a + x)

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.columns import let, running_totals
+from lotwise.llm.columns import let, running, running_totals
 
 ASSIGNED = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -150,21 +150,27 @@ def find_secrets(text: Column, limits: dict[int, int]) -> Column:
                                  plain(_spans(text, HEX_RUN, 2)), plain(random)))
 
 
-def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with every stretch covered by ``spans`` replaced by ``mask``."""
-    none = F.array().cast("array<struct<start:int,end:int>>")
+def redact(text: Column, spans: Column, mask: str = "[SECRET]", block: int = 256) -> Column:
+    """``text`` with every stretch covered by ``spans`` replaced by ``mask``.
 
-    def join(done: Column, s: Column) -> Column:
-        last = F.element_at(done, -1)
-        own = F.struct(s["start"].alias("start"), s["end"].alias("end"))
-        return F.when(F.size(done) == 0, F.array(own)).when(s["start"] > last["end"], F.array_append(done, own)) \
-            .otherwise(F.array_append(F.slice(done, 1, F.size(done) - 1), F.struct(
-                last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))))
+    ``spans`` are ordered by their start.  A span opens a new mask if it starts
+    after the greatest end so far.  Finding a position takes a walk through the
+    text, so the text is first cut into parts of ``block`` spans each.
+    """
+    def cut(all_spans: Column) -> Column:
+        def part(of: Column) -> Column:
+            begin = F.greatest(of[0]["before"], F.lit(0))
+            end = F.array_max(F.transform(of, lambda s: F.greatest(s["before"], s["end"])))
+            return let(F.struct(begin.alias("at"), F.substring(text, begin + 1, end - begin).alias("text")), lambda own: F.array_join(F.transform(
+                F.filter(of, lambda s: s["start"] > s["before"]), lambda s: F.concat(
+                    F.substring(own["text"], F.greatest(s["before"], F.lit(0)) - own["at"] + 1, s["start"] - F.greatest(s["before"], F.lit(0))),
+                    F.lit(mask))), ""))
+
+        parts = F.transform(F.sequence(F.lit(1), F.size(all_spans), F.lit(block)), lambda i: part(F.slice(all_spans, i, block)))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.array_max(F.transform(all_spans, lambda s: s["end"])) + 1, F.length(text)))
 
-    def cut(merged: Column) -> Column:
-        before = F.transform(merged, lambda s, i: F.concat(F.substring(
-            text, F.coalesce(F.get(merged, i - 1)["end"], F.lit(0)) + 1,
-            s["start"] - F.coalesce(F.get(merged, i - 1)["end"], F.lit(0))), F.lit(mask)))
-        return F.concat(F.array_join(before, ""), F.substring(text, F.element_at(merged, -1)["end"] + 1, F.length(text)))
+    def placed(found: Column) -> Column:
+        before = running(F.transform(found, lambda s: s["end"]), -1, lambda a, x: F.greatest(a, x))
+        return let(F.zip_with(found, before, lambda s, b: F.struct(s["start"].alias("start"), s["end"].alias("end"), b.alias("before"))), cut)
 
-    return F.when(F.size(spans) == 0, text).otherwise(let(F.aggregate(spans, none, join), cut))
+    return F.when(F.size(spans) == 0, text).otherwise(let(spans, placed))

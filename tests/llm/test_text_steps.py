@@ -261,3 +261,23 @@ def test_a_repeated_row_has_the_perplexity_of_one(spark):
     alone = {r["doc_id"]: r["perplexity"] for r in judge_by_perplexity(once, good).collect()}
     repeated = [r["perplexity"] for r in judge_by_perplexity(twice, good).collect() if r["doc_id"] == 55]
     assert repeated == pytest.approx([alone[55]] * 2)
+
+
+def test_redaction_masks_what_the_spans_cover(spark):
+    """Made-up spans that touch, overlap or enclose each other, also in a text with very many."""
+    rng = random.Random(10)
+    rows = []
+    for i in range(60):
+        text = "".join(rng.choice("abé語 ") for _ in range(rng.randint(0, 60)))
+        cuts = sorted(sorted(rng.sample(range(len(text) + 1), 2)) for _ in range(rng.randint(0, 8))) if text else []
+        rows.append((i, text, [(s, 3, e) for s, e in cuts]))
+    rows.append((60, "é secret" * 100_000, [(8 * i + 2, 0, 8 * i + 8) for i in range(100_000)]))
+    table = spark.createDataFrame(rows, "id int, text string, spans array<struct<start: int, kind: int, end: int>>")
+    found = {r["id"]: r["masked"] for r in table.select("id", redact(F.col("text"), F.col("spans"), "#").alias("masked")).collect()}
+    for i, text, spans in rows:
+        out, last = "", -1
+        for start, _, end in spans:
+            if start > last:
+                out += text[max(last, 0):start] + "#"
+            last = max(last, end)
+        assert found[i] == out + text[max(last, 0):], i
