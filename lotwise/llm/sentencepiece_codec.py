@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from lotwise.llm.batches import parts
 
 SPACE = "▁"
-#: Bytes of known words and segments that a worker holds before it starts anew,
-#: and roughly what each takes besides its characters and ids.
+#: Bytes of known words and segments that a worker holds before it forgets those
+#: not in use, and roughly what each takes besides its characters and ids.
 REMEMBERED, ENTRY = 60_000_000, 220
 #: Bytes of text encoded at a time, which bounds the words that are new at once.
-PART = 4_000_000
+PART = 1_000_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -168,16 +168,23 @@ class Codec:
             self.known_words[word] = known[segments[0]] if len(segments) == 1 else b"".join([known[s] for s in segments])
             self.held += ENTRY + len(word) + (len(self.known_words[word]) if len(segments) > 1 else 0)
 
+    def _forget(self, words: list[str]) -> None:
+        """Keep only the given words, if none of their segments is disputed."""
+        known = self.known_words
+        if self.disputed:
+            words = [w for w in words if self.disputed.isdisjoint(self.segments.findall(SPACE + w))]
+        self.known_words = {w: known[w] for w in words if w in known}
+        self.held = sum(ENTRY + len(w) + len(ids) for w, ids in self.known_words.items())
+        self.known_segments, self.disputed = {}, set()
+
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts in a row, begin and end included, the offsets of
         each text's ids, and whether the library agrees on each text."""
-        if self.held > REMEMBERED:
-            for known in (self.known_words, self.known_segments, self.disputed):
-                known.clear()
-            self.held = 0
         words = pc.split_pattern(_glued(texts), " ")
         numbers = words.flatten().dictionary_encode()
         distinct = numbers.dictionary.to_pylist()
+        if self.held > REMEMBERED:
+            self._forget(distinct)
         self._learn([w for w in distinct if w not in self.known_words])
         parts = Parts([*map(self.known_words.__getitem__, distinct), *self.ends], np.uint32)
         # The begin and end ids stand around each text's words; an empty text has no words.
