@@ -18,6 +18,12 @@ from lotwise.llm.sentencepiece_codec import encode_documents
 from lotwise.session import materialize
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a thousand at a time, as they may be long; both sides hold whole batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, min(1000, int(spark.conf.get(setting))))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped``, which are written first, so
     that their size is known when the join is planned."""
@@ -26,12 +32,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words or in none of the languages of the corpus."""
+    _small_batches(spark)
     found = identify_languages(docs, learn_languages(docs))
     return _without(docs, found.filter((F.col("lang_pred") == UNDETERMINED) | F.col("is_foreign")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates, and one row of repeated ids."""
+    _small_batches(spark)
     found = materialize(near_duplicates(docs))
     repeated = materialize(found.filter("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id"))
     single = _without(docs, found.filter(~F.col("kept")).select("doc_id").union(repeated))
@@ -40,6 +48,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark text."""
+    _small_batches(spark)
     return _without(docs, find_benchmark_texts(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
@@ -52,6 +61,7 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokenisation(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text (little-endian 32-bit integers) and the text decoded from them."""
+    _small_batches(spark)
     coded = encode_documents(docs, vocabulary())
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                         F.col("decoded").alias("text"))
