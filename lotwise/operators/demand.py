@@ -92,14 +92,23 @@ def sku_run_rate(current: DataFrame, clock: RunClock, days: int = 28) -> DataFra
 
 
 def availability_calendar(log: DataFrame, sites: DataFrame,
-                          since: dt.date = dt.date(2022, 5, 15)) -> DataFrame:
+                          since: dt.date = dt.date(2022, 5, 15),
+                          days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Map each availability snapshot to the sales day it governs: its
-    org-local calendar date plus one day."""
+    org-local calendar date plus one day.
+
+    ``days`` keeps the sales days from the first to the last given.  The log is
+    then read two days wider on each side, which every time zone is within.
+    """
+    if days is not None:
+        log = log.filter((F.col("recorded_at") >= date_lit(days[0] - dt.timedelta(days=3)).cast("timestamp"))
+                         & (F.col("recorded_at") < date_lit(days[1] + dt.timedelta(days=2)).cast("timestamp")))
     orgs = (sites.filter(F.col("org_id").isNotNull())
             .select("org_id", F.col("org_time_zone").alias("time_zone")).distinct())
     rows = log.filter(F.to_date("recorded_at") > date_lit(since)).join(orgs, "org_id")
-    return rows.select("sku", "org_id", "recorded_at", "available", "time_zone",
-                       F.date_add(local_date_of_timestamp("recorded_at", "time_zone"), 1).alias("day"))
+    out = rows.select("sku", "org_id", "recorded_at", "available", "time_zone",
+                      F.date_add(local_date_of_timestamp("recorded_at", "time_zone"), 1).alias("day"))
+    return out if days is None else out.filter(F.col("day").between(*map(date_lit, days)))
 
 
 def sales_with_availability(sales: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -157,15 +166,16 @@ def department_daily_sales(current: DataFrame) -> DataFrame:
 
 
 def order_reach_approx(current: DataFrame, clock: RunClock, days: int = 28,
-                       rsd: float = 0.01) -> DataFrame:
+                       size_log2: int = 14) -> DataFrame:
     """Approximate distinct paid orders per (sku, org) over the last ``days`` days.
 
-    HyperLogLog++ sketches merge map-side, so a hot SKU costs one sketch per
-    task rather than a shuffle of its order ids.
+    Sketches merge map-side, so a hot SKU costs one sketch per task rather than
+    a shuffle of its order ids.  A sketch of few orders is only as large as
+    those; with ``size_log2`` 14 it ends at 8 KB and an error of about 1 %.
     """
     lines = _paid_between(current, clock.day(-days), clock.day(-1))
     return lines.groupBy("sku", "org_id").agg(
-        F.approx_count_distinct("order_id", rsd).cast("long").alias("orders_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", size_log2)).alias("orders_est"))
 
 
 def heavy_skus(lines: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -180,17 +180,18 @@ def stock_with_cost(snapshots: DataFrame, pool_skus: DataFrame, clock: RunClock)
     # Latest site days are taken over all of a site's rows, not only the
     # pooled SKUs (one row per site); the table's latest day is the greatest
     # of them, read as a scalar subquery over that small aggregate.
-    last_by_site = snaps.groupBy("site_id").agg(F.max("day").alias("_last"))
-    latest_day = last_by_site.agg(F.max("_last")).scalar()
-    # One pass over the pooled rows of those days: rows equal in
-    # (day, site_id, sku) are copies, so any of them gives the value.
-    pooled = (snaps.join(pool_skus, "sku", "left_semi")
-              .join(last_by_site, "site_id")
-              .filter((F.col("day") == F.col("_last")) | (F.col("day") == latest_day)))
-    on_last = F.col("day") == F.col("_last")
+    last = snaps.groupBy("site_id").agg(F.max("day").alias("day"))
+    latest_day = last.agg(F.max("day")).scalar()
+    # The wanted days are one or two rows per site.  Joining on them by value
+    # lets the scan skip the other days of a table partitioned by day.
+    wanted = (last.withColumn("_own", F.lit(True))
+              .unionByName(last.select("site_id", latest_day.alias("day"), F.lit(False).alias("_own")))
+              .groupBy("site_id", "day").agg(F.max("_own").alias("_own")))
+    # Rows equal in (day, site_id, sku) are copies, so any of them gives the value.
+    pooled = snaps.join(wanted, ["site_id", "day"]).join(pool_skus, "sku", "left_semi")
     out = pooled.groupBy("sku", "site_id").agg(
-        F.max(on_last).alias("_seen"),
-        F.max(F.when(on_last, F.col("available_qty"))).alias("sellable"),
+        F.max("_own").alias("_seen"),
+        F.max(F.when(F.col("_own"), F.col("available_qty"))).alias("sellable"),
         F.max(F.when(F.col("day") == latest_day, F.col("avg_cost"))).alias("avg_cost"))
     return out.filter("_seen").select("sku", "site_id", "sellable", "avg_cost")
 

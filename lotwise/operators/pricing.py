@@ -34,10 +34,11 @@ def price_ending(prices: DataFrame) -> DataFrame:
 def current_prices(prices: DataFrame) -> DataFrame:
     """Newest price record per (sku, org) (ties: higher price id) and the
     number of records of the pair."""
-    value = ["price_id", "price", "base_price", "list_cost", "avg_cost", "price_code", "updated_at"]
-    packed = F.max(F.struct("updated_at", "price_id", *[c for c in value if c not in ("updated_at", "price_id")]))
-    agg = prices.groupBy("sku", "org_id").agg(packed.alias("_v"), F.count(F.lit(1)).alias("records"))
-    return agg.select("sku", "org_id", *[F.col(f"_v.{c}").alias(c) for c in value], "records")
+    # The newest record is found by its id alone, with hash aggregates.
+    newest = (prices.groupBy("sku", "org_id", "updated_at").agg(F.max("price_id").alias("price_id"), F.count(F.lit(1)).alias("records"))
+              .groupBy("sku", "org_id").agg(F.max_by("price_id", "updated_at").alias("price_id"), F.sum("records").alias("records")))
+    return prices.join(newest.select("price_id", "records"), "price_id").select(
+        "sku", "org_id", "price_id", "price", "base_price", "list_cost", "avg_cost", "price_code", "updated_at", "records")
 
 
 def recent_discount(promotions: DataFrame, prices: DataFrame, pool_skus: DataFrame,
@@ -51,8 +52,7 @@ def recent_discount(promotions: DataFrame, prices: DataFrame, pool_skus: DataFra
     since = clock.midnight_epoch(-1)
     promos = promotions.filter(F.col("start_epoch") > F.lit(since)).select("price_id", "start_epoch", "discount_pct")
     pr = prices.select("price_id", "sku", "org_id").join(pool_skus, "sku", "left_semi")
-    rows = promos.join(pr, "price_id").withColumn("_has", F.col("discount_pct").isNotNull())
-    return latest_per_group(rows, ["sku", "org_id"], ["start_epoch", "_has", "discount_pct"], ["discount_pct"])
+    return latest_per_group(promos.join(pr, "price_id"), ["sku", "org_id"], "start_epoch", "discount_pct")
 
 
 def sku_exemptions(price_rules: DataFrame, clock: RunClock) -> DataFrame:
@@ -88,4 +88,4 @@ def category_restrictions(price_rules: DataFrame, prices: DataFrame, products: D
 def floor_prices(price_rules: DataFrame) -> DataFrame:
     """Per SKU, the floor price of its newest floor rule (highest rule id)."""
     floors = price_rules.filter((F.col("rule_type") == "floor") & F.col("sku").isNotNull())
-    return latest_per_group(floors, ["sku"], ["rule_id"], ["floor_price"])
+    return latest_per_group(floors, ["sku"], "rule_id", "floor_price")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,34 +173,29 @@ def promotion_overlaps(promotions: DataFrame, bucket_seconds: int = 86400) -> Da
     intervals overlap.
 
     Of two overlapping intervals, the later-starting one starts inside the
-    other.  So each promotion is expanded over the time buckets its own
-    interval covers (open ends are clipped at the latest start in the
-    table), and joined on (price_id, bucket) with the promotions that *start*
-    in that bucket.  Each pair meets in exactly one bucket, and only pairs
-    with a start inside the other's bucket span are ever compared: there is
-    no all-pairs product per price record.
+    other.  So each promotion with an end is expanded over the time buckets its
+    interval covers (at most up to the latest start in the table), and joined
+    on (price_id, bucket) with the promotions that *start* in that bucket.  Each
+    pair meets in exactly one bucket, and only pairs with a start inside the
+    other's bucket span are ever compared.  One without an end overlaps all
+    that start after it, so it is joined on the price record and start alone.
     """
     live = (promotions.filter(F.col("status") != "cancelled")
             .select("promo_id", "price_id", "start_epoch", "end_epoch"))
-    clip = live.agg(F.max("start_epoch")).scalar()
-    width = F.lit(bucket_seconds)
-    end_cover = F.least(F.coalesce(F.col("end_epoch") - F.lit(1), clip), clip)
-    cover = live.filter(F.coalesce(F.col("end_epoch"), F.col("start_epoch") + F.lit(1)) > F.col("start_epoch")) \
-        .withColumn("bucket", F.explode(F.sequence(F.floor(F.col("start_epoch") / width),
-                                                   F.floor(end_cover / width))))
-    cover = cover.select(F.col("promo_id").alias("a_id"), "price_id", "bucket",
-                         F.col("start_epoch").alias("a_start"), F.col("end_epoch").alias("a_end"))
-    starts = live.select(F.col("promo_id").alias("b_id"), "price_id",
-                         F.floor(F.col("start_epoch") / width).alias("bucket"),
-                         F.col("start_epoch").alias("b_start"), F.col("end_epoch").alias("b_end"))
-    pairs = cover.join(starts, ["price_id", "bucket"])
+    clip, width = live.agg(F.max("start_epoch")).scalar(), F.lit(bucket_seconds)
+
+    def named(rows: DataFrame, side: str, *more: str | Column) -> DataFrame:
+        return rows.select("price_id", F.col("promo_id").alias(f"{side}_id"), F.col("start_epoch").alias(f"{side}_start"),
+                           F.col("end_epoch").alias(f"{side}_end"), *more)
+
+    start_bucket = F.floor(F.col("start_epoch") / width)
+    covered = F.explode(F.sequence(start_bucket, F.floor(F.least(F.col("end_epoch") - F.lit(1), clip) / width)))
+    ended = named(live.filter(F.col("end_epoch") > F.col("start_epoch")), "a", covered.alias("bucket"))
+    starts = named(live.filter(F.col("end_epoch").isNull() | (F.col("end_epoch") > F.col("start_epoch"))), "b", start_bucket.alias("bucket"))
     later = (F.col("b_start") > F.col("a_start")) | (
         (F.col("b_start") == F.col("a_start")) & (F.col("b_id") > F.col("a_id")))
-    inside = F.col("a_end").isNull() | (F.col("b_start") < F.col("a_end"))
-    b_live = F.col("b_end").isNull() | (F.col("b_end") > F.col("b_start"))
-    pairs = pairs.filter(later & inside & b_live)
-    end = F.when(F.col("a_end").isNull(), F.col("b_end")).when(F.col("b_end").isNull(), F.col("a_end")) \
-        .otherwise(F.least("a_end", "b_end"))
-    return pairs.select("price_id", F.least("a_id", "b_id").alias("promo_a"),
-                        F.greatest("a_id", "b_id").alias("promo_b"),
-                        F.col("b_start").alias("overlap_start"), end.alias("overlap_end"))
+    within = ended.join(starts, ["price_id", "bucket"]).filter(later & (F.col("b_start") < F.col("a_end"))).drop("bucket")
+    after = named(live.filter(F.col("end_epoch").isNull()), "a").join(starts.drop("bucket"), "price_id").filter(later)
+    return within.unionByName(after).select(
+        "price_id", F.least("a_id", "b_id").alias("promo_a"), F.greatest("a_id", "b_id").alias("promo_b"),
+        F.col("b_start").alias("overlap_start"), F.least("a_end", "b_end").alias("overlap_end"))

@@ -57,13 +57,16 @@ def line_versions(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.select(*cols).dropDuplicates(["line_id", "updated_at"]).withColumn("until", F.lead("updated_at").over(following))
 
 
-def latest_per_group(df: DataFrame, key: Sequence[str], order: Sequence[str],
-                     value: Sequence[str]) -> DataFrame:
-    """Per ``key``, the ``value`` columns of the row with the greatest
-    ``order`` tuple (nulls lowest).  A partially aggregated hash aggregate."""
-    fields = list(order) + [c for c in value if c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in fields])).alias("_v")
-    return df.groupBy(*key).agg(packed).select(*key, *[F.col(f"_v.{c}").alias(c) for c in value])
+def latest_per_group(df: DataFrame, key: Sequence[str], order: str, value: str) -> DataFrame:
+    """Per ``key``, the ``value`` at the greatest ``order``; where several rows
+    share it, their greatest value (null only if all are).
+
+    Both steps keep plain numbers or dates, so they are hash aggregates; the
+    maximum of a struct would sort all rows.
+    """
+    best = df.groupBy(*key, order).agg(F.max(value).alias(value))
+    # A missing order is lowest: it counts only where a key has no other.
+    return best.groupBy(*key).agg(F.when(F.max(order).isNull(), F.max(value)).otherwise(F.max_by(value, order)).alias(value))
 
 
 def running_sum(df: DataFrame, group: Sequence[str], split: str, order: Sequence[str],

@@ -75,7 +75,8 @@ def doi_quantiles_approx(spark: SparkSession, source_dir: str, as_of=None) -> Da
 def stockout_days(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Days shown unavailable per SKU and org over the last two weeks."""
     t, clock = _setup(spark, source_dir, as_of)
-    return demand.stockout_days(demand.availability_calendar(t.availability_log, t.sites), clock)
+    calendar = demand.availability_calendar(t.availability_log, t.sites, days=(clock.day(-13), clock.today))
+    return demand.stockout_days(calendar, clock)
 
 
 def fefo_expected_waste(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:

@@ -298,6 +298,7 @@ def clearance_run(spark: SparkSession, source_dir: str, as_of=None, root: str |
 def clearance_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Per org: candidates, recommendations, mean discount, units to clear."""
     run = run_for(spark, source_dir, as_of)
+    run.candidates = materialize(run.candidates)
     return ops.clearance_summary(run.candidates, run.review)
 
 

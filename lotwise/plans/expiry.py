@@ -100,7 +100,9 @@ class ExpiryRun:
 
     @cached_property
     def sales_with_availability(self) -> DataFrame:
-        return demand.sales_with_availability(self.sales, self.calendar)
+        p, c, t = self.policy, self.clock, self.tables
+        governing = demand.availability_calendar(t.availability_log, t.sites, p.availability_since, (c.day(-p.sales_days), c.day(-1)))
+        return demand.sales_with_availability(self.sales, governing)
 
     @cached_property
     def run_rate(self) -> DataFrame:

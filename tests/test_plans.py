@@ -3,6 +3,8 @@ pruning reach the order-line scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lotwise.plans import analytics, clearance, expiry
@@ -29,6 +31,22 @@ def test_no_python_in_the_plan(spark, capsys, query):
         assert node not in plan
 
 
+@pytest.mark.parametrize("query", [clearance.current_prices, clearance.recent_discount], ids=lambda q: q.__name__)
+def test_newest_records_are_found_without_sorting_all_rows(spark, capsys, query):
+    assert "SortAggregate" not in formatted_plan(query(spark, scale_dir("sf0.001")), capsys)
+
+
+def test_availability_log_is_read_for_the_days_in_question(spark, capsys):
+    plan = formatted_plan(analytics.stockout_days(spark, scale_dir("sf0.001")), capsys)
+    scan = next(b for b in plan.split("\n\n") if "Scan parquet" in b and "recorded_at" in b)
+    assert "GreaterThanOrEqual(recorded_at,2022-07-11" in scan and "LessThan(recorded_at,2022-07-29" in scan
+
+
+def test_wanted_stock_days_are_joined_by_value(spark, capsys):
+    plan = formatted_plan(clearance.stock_with_cost(spark, scale_dir("sf0.001")), capsys)
+    assert re.search(r"Left keys \[2\]: \[site_id#\d+, day#\d+\]", plan)
+
+
 def test_order_line_scan_is_pruned_and_filtered(spark, capsys):
     plan = formatted_plan(analytics.department_daily_sales(spark, scale_dir("sf0.001")), capsys)
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "order_lines" in block]

@@ -53,11 +53,11 @@ def test_running_sum_plan_splits_the_hot_group(spark, capsys):
 
 
 def test_latest_per_group_ranks_missing_values_lowest(spark):
-    rows = [(1, 5, None), (1, 5, 20.0), (1, 4, 90.0), (2, None, 10.0)]
-    df = spark.createDataFrame(rows, "k int, start int, discount double").withColumn(
-        "_has", F.col("discount").isNotNull())
-    got = sorted(tuple(r) for r in latest_per_group(df, ["k"], ["start", "_has", "discount"], ["discount"]).collect())
-    assert got == [(1, 20.0), (2, 10.0)]
+    rows = [(1, 5, None), (1, 5, 20.0), (1, 4, 90.0), (2, None, 10.0), (3, 2, None), (3, 1, 5.0)]
+    df = spark.createDataFrame(rows, "k int, start int, discount double")
+    found = latest_per_group(df, ["k"], "start", "discount")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 20.0), (2, 10.0), (3, None)]
+    assert "SortAggregate" not in found._jdf.queryExecution().toString()
 
 
 def test_current_lines_drops_lines_whose_newest_version_fails_the_filter(spark):
