@@ -3,10 +3,10 @@
 Three patterns find named secrets, access keys and long hexadecimal runs.
 Other long tokens are put through a battery of randomness tests: how evenly
 they use the alphabet of their encoding, their runs, and the correlation of
-neighbouring characters.  A generated key passes, while identifiers, counters
-and encoded text fail.  Which failures count is decided over all tokens of
-the corpus, separately for each length, so that at most a set share of the
-tokens dismissed are expected to be keys after all.
+neighbouring characters.  A generated key passes, while file paths, identifiers,
+counters and encoded text fail.  Which failures count is decided over all tokens
+of the corpus, separately for each length.  It limits both the share of keys
+among the tokens dismissed and the share of other tokens among those reported.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ ENCODINGS = {
     ".+": LARGE + SMALL + DIGITS + "+/",
 }
 
+#: The four tests of randomness overlap.  On generated keys of 24 to 60 characters
+#: their least p-value is spread like that of so many independent tests.
+TESTS = 3.3
+
 #: P-values are rounded up to a hundredth of a power of ten, down to 1e-12.
 STEPS, LOWEST = 100, -12
 
@@ -65,11 +69,13 @@ def randomness(token: Column) -> Column:
     """P-value of the battery: how surprising the token is for random characters.
 
     The encoding is the narrowest of ``ENCODINGS`` that holds the token.  The
-    tests are chi-squared for even use of the alphabet, the number of runs
-    above and below its middle, and the correlation of neighbours; the least
-    of the three p-values counts, times three.
+    tests are chi-squared for even use of the alphabet, by character and by
+    class (small letters, capitals, others), the number of runs above and below
+    its middle, and the correlation of neighbours.  The result is how rarely
+    the least of the four p-values is as low, so keys spread evenly from 0 to 1.
     """
     alphabet = F.coalesce(*[F.when(token.rlike(f"^{p}$"), F.lit(a)) for p, a in ENCODINGS.items()])
+    small, large = (F.regexp_count(token, F.lit(p)).cast("double") for p in ("[a-z]", "[A-Z]"))
 
     def add(parts: Column) -> Column:
         return F.aggregate(parts, F.lit(0.0), lambda s, x: s + x)
@@ -79,8 +85,15 @@ def randomness(token: Column) -> Column:
         n, v, free = t["n"], t["values"], t["size"] - 1
         after = F.slice(v, 2, F.size(v))
         squares = add(F.transform(F.array_distinct(v), lambda x: F.pow(F.size(F.filter(v, lambda y: y == x)), 2.0)))
-        uneven = let(2 / (9 * free), lambda spread: (
-            F.pow((t["size"] / n * squares - n) / free, 1 / 3) - 1 + spread) / F.sqrt(spread))
+
+        def surprise(chi_squared: Column, freedom: Column) -> Column:
+            """A chi-squared value as a standard normal one."""
+            return let(2 / (9 * freedom), lambda spread: (F.pow(chi_squared / freedom, 1 / 3) - 1 + spread) / F.sqrt(spread))
+
+        uneven = surprise(t["size"] / n * squares - n, free)
+        classes = F.filter(t["classes"], lambda c: c["size"] > 0)
+        of_class = surprise(add(F.transform(classes, lambda c: let(
+            n * c["size"] / t["size"], lambda e: F.pow(c["n"] - e, 2.0) / e))), F.size(classes) - 1.0)
         runs = 1 + add(F.zip_with(v, after, lambda x, y: F.coalesce(
             ((x >= t["size"] / 2) != (y >= t["size"] / 2)).cast("double"), F.lit(0.0))))
         run = let(2 * t["high"] * (n - t["high"]) / n, lambda e: F.when(e > 1, F.abs(
@@ -89,11 +102,16 @@ def randomness(token: Column) -> Column:
         beside = add(F.zip_with(v, after, lambda x, y: F.coalesce(
             (x - t["mean"]) * (y - t["mean"]), F.lit(0.0))))
         serial = let(around, lambda a: F.when(a > 0, F.abs(beside / a + 1 / n) * F.sqrt(n)).otherwise(F.sqrt(n)))
-        return F.least(F.lit(1.0), 3 * _upper_tail(uneven), 6 * _upper_tail(run), 6 * _upper_tail(serial))
+        least = F.least(F.lit(1.0), _upper_tail(uneven), _upper_tail(of_class), 2 * _upper_tail(run), 2 * _upper_tail(serial))
+        return 1 - F.pow(1 - F.greatest(least, F.lit(10.0 ** LOWEST)), TESTS)
 
     def measured(a: Column) -> Column:
         values = F.transform(F.split(F.translate(token, "-_", "+/"), ""), lambda c: F.instr(a, c) - 1.0)
+        sizes = [F.regexp_count(a, F.lit(p)).cast("double") for p in ("[a-z]", "[A-Z]", "[^a-zA-Z]")]
+        classes = F.array(*[F.struct(size.alias("size"), n.alias("n")) for size, n in zip(
+            sizes, (small, large, F.length(token) - small - large))])
         return let(values, lambda v: F.struct(
+            classes.alias("classes"),
             F.length(a).cast("double").alias("size"), v.alias("values"), F.size(v).cast("double").alias("n"),
             add(F.transform(v, lambda x: (x >= F.length(a) / 2).cast("double"))).alias("high"),
             (add(v) / F.size(v)).alias("mean")))
@@ -105,27 +123,40 @@ def _tested(text: Column) -> Column:
     """Tokens with letters and digits, their length class and rounded p-value."""
     mixed = F.filter(_spans(text, TOKEN, 3), lambda s: s["token"].rlike("[0-9]") & s["token"].rlike("[A-Za-z]"))
     return F.transform(mixed, lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.xxhash64(s["token"]).alias("token"),
         F.floor(F.log2((s["end"] - s["start"]).cast("double"))).cast("int").alias("length"),
         F.greatest(F.ceil(STEPS * F.log10(randomness(s["token"]))), F.lit(LOWEST * STEPS)).cast("int").alias("p")))
 
 
-def dismissal_limits(docs: DataFrame, text_col: str = "text", share: float = 0.01) -> dict[int, int]:
+def dismissal_limits(docs: DataFrame, text_col: str = "text", share: float = 0.01, false_share: float = 0.05) -> dict[int, int]:
     """Per length class, the rounded p-value up to which a token isn't random.
 
-    The step-up rule of Benjamini and Hochberg over all tokens of a class
-    keeps the expected share of keys among dismissed tokens at ``share``.
+    The step-up rule of Benjamini and Hochberg over all different tokens of a
+    class keeps the expected share of keys among dismissed tokens at ``share``.
+    The limit is raised as long as more than ``false_share`` of the tokens above
+    it would be something else.  That is estimated from the upper half of the
+    p-values: keys have as many in the lower half, all others only there.
+
     Tokens are first counted by class and rounded p-value, so the ranking runs
     over a small table.  A class (lengths from a power of two to the next)
     without dismissals is missing from the result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     counts = (docs.select(F.explode(_tested(text)).alias("t")).groupBy("t.length", "t.p")
-              .agg(F.count(F.lit(1)).alias("n")))
-    ranked = Window.partitionBy("length").orderBy("p")
-    limits = (counts.withColumn("rank", F.sum("n").over(ranked))
-              .withColumn("all", F.sum("n").over(Window.partitionBy("length")))
-              .filter(F.pow(F.lit(10.0), F.col("p") / STEPS) <= share * F.col("rank") / F.col("all"))
+              .agg(F.count_distinct("t.token").alias("n")))
+    chance, of_class = F.pow(F.lit(10.0), F.col("p") / STEPS), Window.partitionBy("length")
+    ranked = (counts.withColumn("chance", chance).withColumn("rank", F.sum("n").over(of_class.orderBy("p")))
+              .withColumn("all", F.sum("n").over(of_class))
+              .withColumn("keys", 2.0 * (1 + F.sum(F.when(F.col("chance") > 0.5, F.col("n")).otherwise(0)).over(of_class))))
+
+    def too_many(above: Column, keys: Column) -> Column:
+        return above - keys > false_share * above
+
+    # A limit is too low if too many others are left above the one before it.
+    before = F.col("rank") - F.col("n")
+    last = F.lag("chance", 1, 0.0).over(of_class.orderBy("p"))
+    limits = (ranked.withColumn("raised", too_many(F.col("all") - before, F.col("keys") * (1 - last)))
+              .filter((F.col("chance") <= share * F.col("rank") / F.col("all")) | (F.col("raised") & (F.col("chance") <= 0.5)))
               .groupBy("length").agg(F.max("p").alias("p")))
     return {row["length"]: row["p"] for row in limits.collect()}
 

@@ -142,6 +142,24 @@ def test_secrets_equal_plain_patterns(spark):
     assert key not in found[8]["r"] and found[8]["r"].count("[SECRET]") == 400
 
 
+def test_paths_and_identifiers_are_no_secrets(spark):
+    # Paths, names and keys are made up for the test.
+    rng = random.Random(8)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    parts = ["usr", "lib", "python3", "dist-packages", "numpy", "linalg", "share", "release2", "config", "archive", "reports", "summary"]
+    keys = ["".join(rng.choices(signs, k=rng.choice((24, 40, 60)))) for _ in range(2000)]
+    others = (["/" + "/".join(rng.sample(parts, 5)) + "/v2" for _ in range(2000)]
+              + ["".join(p.title() for p in rng.sample(parts, 4) if "-" not in p) + "Table17" for _ in range(2000)]
+              + [f"{rng.choice(parts)}_{rng.choice(parts)}_2024_{rng.randint(10, 99)}_final" for _ in range(2000)])
+    frame = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(keys + others)], "doc_id long, text string")
+    found = {r["doc_id"] for r in frame.filter(F.size(find_secrets(F.col("text"), dismissal_limits(frame))) > 0).collect()}
+    right = sum(i < len(keys) for i in found)
+    assert right >= 0.8 * len(keys)
+    assert len(found) - right <= 0.1 * len(found)
+    alone = frame.limit(0).union(spark.createDataFrame([(1, "in /usr/lib/python3/dist-packages/numpy today")], frame.schema))
+    assert alone.filter(F.size(find_secrets(F.col("text"), dismissal_limits(alone))) > 0).isEmpty()
+
+
 def test_benchmark_texts_with_few_edits(spark):
     rng = random.Random(3)
     item = sentence(rng, 40)
