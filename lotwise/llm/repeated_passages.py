@@ -160,8 +160,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     seeds = materialize(texts.mapInArrow(_seeds, f"doc_id {kind}, at int, seed long, first int, last int"))
-    shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
-              .filter("a < b").select("seed", (F.col("n") > NEAR + 1).alias("frequent")))
+    # Groups are written before they are joined back: a join that shuffles both
+    # sides can be split where one sequence or window has very many rows.
+    shared = materialize(seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
+                         .filter("a < b").select("seed", (F.col("n") > NEAR + 1).alias("frequent")))
     places = seeds.join(shared, "seed").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.when(~F.col("frequent"), F.col("at")))).alias("places"),
         F.collect_list(F.when(F.col("frequent"), F.struct("first", "last"))).alias("runs"))
@@ -169,8 +171,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         _suffixes, f"doc_id {kind}, at int, suffix binary, before binary, hash long"))
     suffixes = marked.filter("hash IS NULL").drop("hash")
     windows = marked.filter("hash IS NOT NULL").select("doc_id", F.col("at").alias("start"), "hash")
-    common = windows.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    grouped = (windows.join(common.select("hash"), "hash", "left_semi")
+    common = materialize(windows.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("hash"))
+    grouped = (windows.join(common, "hash", "left_semi")
                .select("doc_id", "start", (F.col("start") + LEAST).alias("end")))
 
     order = ["suffix", "before", "doc_id", "at"]

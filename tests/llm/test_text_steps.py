@@ -89,6 +89,25 @@ def test_shared_passages_are_found(texts, docs):
     assert not {r["doc_id"] for r in repeated_passages(docs).collect()} & {*range(5), *range(40, 62)}
 
 
+def test_a_passage_of_very_many_documents_is_split(spark):
+    rng = random.Random(21)
+    passage = sentence(rng, 50)
+    rows = [(i, passage if i % 3 else f"{sentence(rng, 60)}") for i in range(6000)]
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        # More input files than tasks at once, so that a partition can be cut between them.
+        found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(16))
+        assert {(r["doc_id"], r["start"], r["end"]) for r in found.collect()} == {(i, 0, 50) for i in range(6000) if i % 3}
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_passages_around_frequent_lines_are_found(spark):
     # Made-up texts: one line that many share, with text before it that two share, and a long repetition with a copy.
     rng = random.Random(8)
