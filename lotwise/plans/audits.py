@@ -44,14 +44,15 @@ def markdown_outcome(spark: SparkSession, source_dir: str, as_of=None) -> DataFr
             .withColumn("complete", ship_by <= yesterday))
     # Many recommendations share a window, so each window is summed once.
     window = ["sku", "org_id", "first", "last"]
-    days = (recs.select(*window).distinct().filter("first <= last")
-            .withColumn("order_day", F.explode(F.sequence("first", "last"))))
+    windows = recs.select(*window).distinct().filter("first <= last")
     # Only the orders of recommended SKUs on the days of some window are read.
-    span = days.agg(F.min("order_day").alias("from"), F.max("order_day").alias("to"))
+    span = windows.agg(F.min("first").alias("from"), F.max("last").alias("to"))
     keep = (F.col("payment_mode") == "F") & F.col("order_day").between(span.select("from").scalar(), span.select("to").scalar())
     daily = (current_lines(t.order_lines, keep, ["sku", "org_id", "order_day", "quantity"])
              .join(recs.select("sku").distinct(), "sku", "left_semi")
              .groupBy("sku", "org_id", "order_day").agg(F.sum("quantity").alias("units")))
+    # The days are many more than the windows, by which Spark would judge their size and broadcast them.
+    days = windows.withColumn("order_day", F.explode(F.sequence("first", "last"))).hint("merge")
     sold = days.join(daily, ["sku", "org_id", "order_day"]).groupBy(*window).agg(F.sum("units").alias("units_sold"))
     observed = F.greatest(F.datediff("last", "first") + 1, F.lit(0))
     return (recs.join(sold, window, "left").withColumn("days_observed", observed)

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from lotwise.plans import analytics, clearance, expiry
+from lotwise.plans import analytics, audits, clearance, expiry
 from tests.conftest import scale_dir
 
 QUERIES = [
@@ -47,6 +47,12 @@ def test_wanted_stock_days_are_joined_by_value(spark, capsys):
     assert re.search(r"Left keys \[2\]: \[site_id#\d+, day#\d+\]", plan)
 
 
+def test_days_of_recommendations_are_not_broadcast(spark, capsys):
+    plan = formatted_plan(audits.markdown_outcome(spark, scale_dir("sf0.001")), capsys)
+    join = next(b for b in plan.split("\n\n") if re.search(r"Left keys \[3\]: \[sku#\d+L, org_id#\d+, order_day#\d+\]", b))
+    assert "SortMergeJoin" in join
+
+
 def test_order_line_scan_is_pruned_and_filtered(spark, capsys):
     plan = formatted_plan(analytics.department_daily_sales(spark, scale_dir("sf0.001")), capsys)
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "order_lines" in block]
