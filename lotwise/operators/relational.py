@@ -26,25 +26,29 @@ def current_lines(lines: DataFrame, keep: Column | None = None,
     ``line_id``), restricted to current versions satisfying ``keep``.
 
     The newest ``updated_at`` is a hash aggregate of the narrow (line_id,
-    updated_at) pairs, combined map-side before the shuffle, of those lines
-    that have a version satisfying ``keep``; no other can appear.  Only the
-    versions that satisfy ``keep`` are then joined to it on ``line_id`` (the
-    aggregate is already partitioned that way) and kept when they are the
-    newest.  A line whose newest version fails ``keep`` (for example a
-    correction to another payment mode) therefore drops, as it should.
-    Copies of one version collapse in a final ``distinct``.
+    updated_at) pairs, of which lines without a version satisfying ``keep``
+    are dropped; none of those can appear.  Only the versions that satisfy
+    ``keep`` are then joined to it on ``line_id`` (the aggregate is already
+    partitioned that way) and kept when they are the newest.  A line whose
+    newest version fails ``keep`` (for example a correction to another payment
+    mode) therefore drops, as it should.  Copies of one version collapse in a
+    final ``distinct``.
+
+    The lines are dealt over all of the session's shuffle partitions.  Left to
+    itself, adaptive execution would merge these until there is one for each
+    core, and a task would have to hold its whole share of the history.
     """
     cols = list(columns) if columns is not None else list(lines.columns)
     for needed in ("line_id", "updated_at"):
         if needed not in cols:
             cols.append(needed)
-    rows, versions = lines.select(*cols), lines.select("line_id", "updated_at")
-    if keep is not None:
-        rows = lines.filter(keep).select(*cols)
-        versions = versions.join(rows.select("line_id").distinct(), "line_id", "left_semi")
-    newest = versions.groupBy("line_id").agg(F.max("updated_at").alias("_newest"))
-    return (rows.join(newest, "line_id")
-            .filter(F.col("updated_at") == F.col("_newest"))
+    rows = (lines if keep is None else lines.filter(keep)).select(*cols)
+    newest = lines.groupBy("line_id").agg(F.max("updated_at").alias("_newest"), F.bool_or(F.lit(True) if keep is None else keep).alias("_kept"))
+    n_parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Judged by its compressed files, the aggregate looks small enough to broadcast.
+    return (rows.repartition(n_parts, "line_id").join(newest.filter("_kept").hint("merge"), "line_id")
+            # None is later than the newest.  An equality would join the join's keys and have both sides dealt anew.
+            .filter(F.col("updated_at") >= F.col("_newest"))
             .select(*cols)
             .distinct())
 

@@ -73,3 +73,12 @@ def test_current_lines_drops_lines_whose_newest_version_fails_the_filter(spark):
     got = sorted((r["line_id"], r["quantity"]) for r in
                  current_lines(df, F.col("payment_mode") == "F").collect())
     assert got == [(1, 6), (3, 1)]
+
+
+def test_current_lines_are_dealt_over_all_shuffle_partitions(spark):
+    at = "TIMESTAMP '2022-07-01 10:00:00'"
+    df = spark.range(1000).selectExpr("id AS line_id", f"{at} AS updated_at", "id % 7 AS quantity")
+    current = current_lines(df)
+    assert len(current.collect()) == 1000
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan and "coalesced" not in plan
