@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.config import RunClock
 from lotwise.functions import date_lit, utc_date_of_epoch
 from lotwise.operators.demand import units_by_day
-from lotwise.operators.relational import as_of_join, running_sum
+from lotwise.operators.relational import as_of_join, deal
 
 PAIR = ["sku", "org_id"]
 
@@ -127,18 +127,26 @@ def shelf_outages(log: DataFrame) -> DataFrame:
 def outage_losses(outages: DataFrame, lines: DataFrame) -> DataFrame:
     """Units sold in the day before each outage and during it, and those it cost.
 
-    The units sold in a stretch of time are the difference of two running totals,
-    which as-of joins look up.  So the lines of a stretch are never gathered.
+    The units sold in a stretch of time are the difference of two running totals.
+    A running total is made of whole days, one row each, and of the lines of its
+    own day in order of time.  So the lines of a stretch are never gathered, and
+    each line is sorted once.
     """
-    sold = (lines.filter("org_id IS NOT NULL").groupBy(*PAIR, "placed_at").agg(F.sum("quantity").alias("units"))
-            .withColumn("order_day", F.to_date("placed_at")))
-    totals = running_sum(sold, PAIR, "order_day", ["placed_at"], "units", "total").select(*PAIR, "placed_at", "total")
     ends = {"day_before": F.col("out_at") - F.expr("INTERVAL 24 HOURS"), "out": F.col("out_at"),
             "back": F.coalesce("back_at", F.lit("9999-01-01").cast("timestamp"))}
     # Sales count until just before each end.
     asked = outages.select("*", F.explode(F.array(*[
         F.struct(F.lit(name).alias("end"), (at - F.expr("INTERVAL 1 MICROSECOND")).alias("at")) for name, at in ends.items()])).alias("e"))
-    found = as_of_join(asked.select(*PAIR, "out_at", "back_at", "e.end", "e.at"), totals, PAIR, "at", "placed_at", ["total"], F.to_date)
+    sold = lines.filter("sku IS NOT NULL AND org_id IS NOT NULL").select(*PAIR, F.col("placed_at").alias("at"), F.col("quantity").alias("units"))
+    both = (sold.unionByName(asked.select(*PAIR, "e.at", F.struct("out_at", "back_at", "e.end").alias("asked")), allowMissingColumns=True)
+            .withColumn("day", F.to_date("at")))
+    earlier = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (both.groupBy(*PAIR, "day").agg(F.sum("units").alias("units"))
+            .select(*PAIR, "day", F.sum("units").over(earlier).alias("before")))
+    so_far = Window.partitionBy(*PAIR, "day").orderBy("at")
+    found = (deal(both, *PAIR, "day").withColumn("today", F.sum("units").over(so_far)).filter("asked IS NOT NULL")
+             .join(days, [*PAIR, "day"], "left")
+             .select(*PAIR, "asked.*", (F.coalesce("before", F.lit(0)) + F.coalesce("today", F.lit(0))).alias("total")))
 
     def until(name: str) -> Column:
         return F.coalesce(F.max(F.when(F.col("end") == name, F.col("total"))), F.lit(0))

@@ -20,6 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def deal(df: DataFrame, *key: str) -> DataFrame:
+    """``df`` dealt by ``key`` over all of the session's shuffle partitions.
+
+    Left to itself, adaptive execution would merge these until there is one for
+    each core, and a task would have to hold its whole share of the rows.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def current_lines(lines: DataFrame, keep: Column | None = None,
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Current version of each order line (greatest ``updated_at`` per
@@ -33,10 +42,6 @@ def current_lines(lines: DataFrame, keep: Column | None = None,
     newest version fails ``keep`` (for example a correction to another payment
     mode) therefore drops, as it should.  Copies of one version collapse in a
     final ``distinct``.
-
-    The lines are dealt over all of the session's shuffle partitions.  Left to
-    itself, adaptive execution would merge these until there is one for each
-    core, and a task would have to hold its whole share of the history.
     """
     cols = list(columns) if columns is not None else list(lines.columns)
     for needed in ("line_id", "updated_at"):
@@ -44,9 +49,8 @@ def current_lines(lines: DataFrame, keep: Column | None = None,
             cols.append(needed)
     rows = (lines if keep is None else lines.filter(keep)).select(*cols)
     newest = lines.groupBy("line_id").agg(F.max("updated_at").alias("_newest"), F.bool_or(F.lit(True) if keep is None else keep).alias("_kept"))
-    n_parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Judged by its compressed files, the aggregate looks small enough to broadcast.
-    return (rows.repartition(n_parts, "line_id").join(newest.filter("_kept").hint("merge"), "line_id")
+    return (deal(rows, "line_id").join(newest.filter("_kept").hint("merge"), "line_id")
             # None is later than the newest.  An equality would join the join's keys and have both sides dealt anew.
             .filter(F.col("updated_at") >= F.col("_newest"))
             .select(*cols)

@@ -94,9 +94,8 @@ class CurrentLinesTable:
          .write.partitionBy("part").parquet(f"{self.base}/lines/{folder}"))
         written = dict.fromkeys(touched, folder)
 
-        ids = batch.select("line_id").distinct()
-        gone = paid_units(before.join(ids, "line_id", "left_semi"))
-        come = paid_units(self._read_parts(written).join(ids, "line_id", "left_semi"))
+        # Lines of these parts that the batch leaves as they were cancel out.
+        gone, come = paid_units(before), paid_units(self._read_parts(written))
         changes = (come.unionByName(gone.select(*DAY_KEY, (-F.col("units")).alias("units"), (-F.col("lines")).alias("lines")))
                    .groupBy(*DAY_KEY).agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"))
                    .filter("units <> 0 or lines <> 0"))

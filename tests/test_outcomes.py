@@ -1,4 +1,4 @@
-"""As-of joins and price responses against plain loops."""
+"""As-of joins, outages and price responses against plain loops."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.operators.outcomes import price_response
+from lotwise.operators.outcomes import outage_losses, price_response
 from lotwise.operators.relational import as_of_join
 
 
@@ -38,6 +38,26 @@ def test_a_hot_key_is_shared_by_tasks(spark):
     assert all(r["value"] == r["at"] for r in plan.collect())
 
 
+def test_outages_count_the_lines_of_every_stretch(spark):
+    """Made-up outages and lines of which most are of one SKU; no task has to hold more than its part of them."""
+    rng, hour, start = random.Random(5), dt.timedelta(hours=1), dt.datetime(2022, 7, 1, tzinfo=dt.timezone.utc)
+    lines = [(rng.choice([1, 1, 1, 2, None]), rng.choice([1, 1, None]), start + rng.randint(0, 200) * hour, rng.randint(1, 5)) for _ in range(800)]
+    stretches = [(sku, 1, out, back) for sku in (1, 2, 3) for out, back in ((0, 5), (24, 72), (90, 91), (150, None))]
+    times = [(sku, org, start + out * hour, back and start + back * hour) for sku, org, out, back in stretches]
+    found = outage_losses(spark.createDataFrame(times, "sku long, org_id int, out_at timestamp, back_at timestamp"),
+                          spark.createDataFrame(lines, "sku long, org_id int, placed_at timestamp, quantity long"))
+
+    def sold(sku, org, first, last):
+        return sum(n for s, o, at, n in lines if (s, o) == (sku, org) and first <= at and (last is None or at < last))
+
+    expected = {(sku, i % 4): (sold(sku, org, out - 24 * hour, out), sold(sku, org, out, back)) for i, (sku, org, out, back) in enumerate(times)}
+    ranked = defaultdict(list)
+    for r in sorted(found.collect(), key=lambda r: r["out_at"]):
+        ranked[r["sku"]].append((r["units_before"], r["units_during"]))
+    assert {(sku, i): units for sku, all_units in ranked.items() for i, units in enumerate(all_units)} == expected
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_price_response_fits_all_days(spark):
     rng = random.Random(3)
     first, days = dt.date(2022, 6, 29), 28

@@ -108,6 +108,15 @@ def test_repeated_batches_and_corrections_move_units_once(spark):
     assert units() == [] and table.read().first()["payment_mode"] == "R"
 
 
+def test_merge_records_only_what_changed(spark):
+    """A line that the batch leaves as it was changes no units."""
+    table = CurrentLinesTable(spark, tempfile.mkdtemp(prefix="lotwise-lines-"), n_parts=1)
+    table.merge(line(spark, 1, 3, 2).union(line(spark, 2, 5, 2)))
+    table.merge(line(spark, 2, 6, 3))
+    changes = spark.read.parquet(f"{table.base}/changes")
+    assert sorted((r["units"], r["lines"]) for r in changes.collect()) == [(1, 0), (8, 2)]
+
+
 def test_merge_rewrites_only_the_parts_it_touches(spark):
     table = CurrentLinesTable(spark, tempfile.mkdtemp(prefix="lotwise-lines-"), n_parts=8)
     first = line(spark, 0, 1, 1)
