@@ -78,3 +78,39 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/lotwise-frames/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Scratch:
+    """Frames that only later steps of one job read: ``keep`` writes them like
+    ``materialize``, and their folders are deleted when the block ends.
+
+    Within the block Spark also deletes the shuffle files of each query that
+    has ended, instead of when the driver next collects its garbage.
+    """
+
+    CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.made: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        self.before = self.spark.conf.get(self.CLEANUP, None)
+        self.spark.conf.set(self.CLEANUP, "true")
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{checkpoint_dir(self.spark).rstrip('/')}/lotwise-frames/{uuid.uuid4().hex}"
+        self.made.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error: object) -> None:
+        if self.before is None:
+            self.spark.conf.unset(self.CLEANUP)
+        else:
+            self.spark.conf.set(self.CLEANUP, self.before)
+        jvm = self.spark.sparkContext._jvm
+        for path in self.made:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -3,9 +3,12 @@ on small made-up texts that include null, empty, repeated and very long ones."""
 
 from __future__ import annotations
 
+import contextlib
+import math
 import os
 import random
 import re
+import threading
 from collections import Counter
 
 import numpy as np
@@ -23,6 +26,7 @@ from lotwise.llm.repeated_passages import repeated_passages
 from lotwise.llm.secrets import ACCESS_KEY, ASSIGNED, HEX_RUN, dismissal_limits, find_secrets, redact
 from lotwise.llm.sentencepiece_codec import Codec, encode_documents
 from lotwise.llm.sharding import assign_shards
+from lotwise.session import checkpoint_dir
 from pyspark.sql import functions as F
 
 #: ``shingles``, ``text_words`` and ``rank`` clash with names used inside the steps.
@@ -258,6 +262,78 @@ def test_known_words_in_a_wrong_order_have_a_high_perplexity(spark):
     assert all(got[i] for i in range(80)) and not any(got[i] for i in range(80, 100))
 
 
+def test_perplexity_is_that_of_a_plain_kneser_ney_model(spark):
+    rng = random.Random(12)
+    texts = {i: sentence(rng, 30) + " the word of the" * (i % 3) for i in range(40)} | {40: "new words", 41: ""}
+    trusted = range(25)
+    pairs = {i: Counter(zip(["", *t.split()], [*t.split(), ""])) if t else Counter() for i, t in texts.items()}
+    n = sum((pairs[i] for i in trusted), Counter())
+    before = Counter(v for _, v in n)
+
+    def off(counts):
+        n1, n2, n3, n4 = (sum(c == i for c in counts.values()) + 1 for i in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        taken = [min(max(d, 0.05), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+        return {k: taken[min(c, 3) - 1] for k, c in counts.items()}
+
+    off_pair, off_word = off(n), off(before)
+    unknown = sum(off_word.values()) / len(n) / (len(before) + 1)
+    total, left = Counter(), Counter()
+    for (u, v), c in n.items():
+        total[u] += c
+        left[u] += off_pair[u, v]
+    p = {v: (c - off_word[v]) / len(n) + unknown for v, c in before.items()}
+
+    def perplexity(i):
+        def known(gram, has):
+            return any(j != i and has(gram, j) for j in trusted)
+        score = 0.0
+        for (u, v), c in pairs[i].items():
+            score += c * math.log(unknown)
+            if known(v, lambda w, j: any(w == b for _, b in pairs[j])):
+                score += c * math.log(p[v] / unknown * left[v] / total[v])
+            if known((u, v), lambda g, j: g in pairs[j]):
+                score += c * math.log1p((n[u, v] - off_pair[u, v]) / left[u] / p[v])
+        return math.exp(-score / pairs[i].total())
+
+    docs = spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["perplexity"] for r in judge_by_perplexity(docs, docs.filter("doc_id < 25")).collect()}
+    assert got.pop(41) is None
+    assert got == pytest.approx({i: perplexity(i) for i in got}, rel=1e-8) and len(got) == 41
+
+
+def test_perplexity_takes_little_disk_space(spark, tmp_path):
+    # Made-up texts of 60,000 words, rare ones among them.
+    rng = random.Random(13)
+    names = [f"{rng.getrandbits(40):x}" for _ in range(60_000)]
+    rows = [(i, " ".join(names[int(60_000 * rng.random() ** 4)] for _ in range(500)), "en") for i in range(4000)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [*manager.localDirsString(), checkpoint_dir(spark).removeprefix("file:")]
+
+    def used():
+        return sum(os.lstat(f"{at}/{name}").st_size for folder in folders for at, _, names in os.walk(folder) for name in names
+                   if os.path.lexists(f"{at}/{name}"))
+
+    start, most, ended = used(), [0], threading.Event()
+
+    def watch():
+        while not ended.wait(0.1):
+            with contextlib.suppress(FileNotFoundError):
+                most.append(used() - start)
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        assert judge_by_perplexity(docs, docs.filter("doc_id % 3 = 0")).count() == 4000
+    finally:
+        ended.set()
+        watcher.join()
+    assert max(most) < 1.5 * sum(len(t) for _, t, _ in rows)
+    assert used() - start < 1_000_000
+
+
 def test_quotations_give_the_reply_order(spark):
     # An invented exchange of mails.
     rows = [(1, 0, "Shall we meet?\nOn Monday"), (1, 1, "> Shall we meet?\nYes"), (1, 2, ">> Shall  we meet?\n> yes\nWhere?"),
