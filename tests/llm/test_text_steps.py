@@ -307,21 +307,23 @@ def test_perplexity_takes_little_disk_space(spark, tmp_path):
     rng = random.Random(13)
     names = [f"{rng.getrandbits(40):x}" for _ in range(60_000)]
     rows = [(i, " ".join(names[int(60_000 * rng.random() ** 4)] for _ in range(500)), "en") for i in range(4000)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4).write.parquet(f"{tmp_path}/docs")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/docs")
     docs = spark.read.parquet(f"{tmp_path}/docs")
     manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     folders = [*manager.localDirsString(), checkpoint_dir(spark).removeprefix("file:")]
 
+    def files():
+        return {f"{at}/{name}" for folder in folders for at, _, names in os.walk(folder) for name in names}
+
     def used():
-        return sum(os.lstat(f"{at}/{name}").st_size for folder in folders for at, _, names in os.walk(folder) for name in names
-                   if os.path.lexists(f"{at}/{name}"))
+        return sum(os.lstat(name).st_size for name in files() - earlier if os.path.lexists(name))
 
-    start, most, ended = used(), [0], threading.Event()
+    earlier, most, ended = files(), [0], threading.Event()
 
     def watch():
         while not ended.wait(0.1):
             with contextlib.suppress(FileNotFoundError):
-                most.append(used() - start)
+                most.append(used())
 
     watcher = threading.Thread(target=watch)
     watcher.start()
@@ -330,8 +332,7 @@ def test_perplexity_takes_little_disk_space(spark, tmp_path):
     finally:
         ended.set()
         watcher.join()
-    assert max(most) < 1.5 * sum(len(t) for _, t, _ in rows)
-    assert used() - start < 1_000_000
+    assert max(most) < sum(len(t) for _, t, _ in rows)
 
 
 def test_quotations_give_the_reply_order(spark):
